@@ -20,6 +20,11 @@ RECOMMENDED_CONF = {
 
 WAREHOUSE_CONF = "spark.xdrlens.warehouse"
 
+# Layout version of job folders.  Stream checkpoints and sink logs live in the
+# job folders; a new layout starts them afresh instead of resuming state that
+# an older release wrote in another format.
+LAYOUT_VERSION = "v1"
+
 
 def build_session(master: str | None = None, app_name: str = "xdrlens", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
@@ -69,4 +74,4 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def job_folder(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job over one input folder, inside the shared folder."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/xdrlens/{tag}/{job}"
+    return f"{shared_folder(spark)}/xdrlens/{LAYOUT_VERSION}/{tag}/{job}"
