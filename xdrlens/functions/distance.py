@@ -47,7 +47,7 @@ def nearest_index(features: Sequence[str], centres: Sequence[Sequence[float]]) -
 def nearest_of(features: Sequence[str], centres: Sequence[Sequence[float]], ids: Sequence[int]) -> Column:
     """Stored id of the nearest centre, the lowest id on ties (``ids`` must be ascending)."""
     idx = nearest_index(features, centres)
-    return F.element_at(F.array(*[F.lit(int(i)) for i in ids]), idx + 1)
+    return F.when(idx.isNotNull(), F.element_at(F.array(*[F.lit(int(i)) for i in ids]), idx + 1))
 
 
 def nearest_in_array(point: Sequence[Column], centres: Column) -> Column:

@@ -23,7 +23,8 @@ from xdrlens.operators.scaling import column_l2_norms, normalize_columns
 from xdrlens.operators.scoring import score_columns
 from xdrlens.plans.outputs import output_dir, stage
 from xdrlens.plans.sessions import clean_sessions_frame
-from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES, signs_for
+from xdrlens.operators.cleaning import impute_row_median
+from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES, SESSION_COLUMNS, signs_for
 from xdrlens.sources.models import model_rows, read_models, save_models
 from xdrlens.sources.tables import read_score_requests, read_sessions
 
@@ -47,16 +48,18 @@ def _rename_features(fit: Clustering, features) -> Clustering:
     return Clustering(list(features), fit.centres, fit.sizes, fit.cost, fit.rounds, fit.signs)
 
 
-def scaled_engagement(spark: SparkSession, folder: str, job: str, keep=(KEY,)) -> tuple[DataFrame, dict]:
+def scaled_engagement(spark: SparkSession, folder: str, job: str, keep=(KEY,), clean: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """Staged engagement table scaled by its column norms, and the norms."""
-    eng = stage(engagement_of(clean_sessions_frame(spark, folder)), folder, job, "engagement")
+    clean = clean_sessions_frame(spark, folder) if clean is None else clean
+    eng = stage(engagement_of(clean), folder, job, "engagement")
     norms = column_l2_norms(eng, ENGAGEMENT_FEATURES)
     return normalize_columns(eng, ENGAGEMENT_FEATURES, norms, keep=list(keep)), norms
 
 
-def scaled_experience(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, dict]:
+def scaled_experience(spark: SparkSession, folder: str, job: str, clean: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """Staged experience table scaled by its column norms, and the norms."""
-    exp = stage(experience_of(clean_sessions_frame(spark, folder)), folder, job, "experience")
+    clean = clean_sessions_frame(spark, folder) if clean is None else clean
+    exp = stage(experience_of(clean), folder, job, "experience")
     norms = column_l2_norms(exp, EXPERIENCE_FEATURES)
     return normalize_columns(exp, EXPERIENCE_FEATURES, norms, keep=["session_id", KEY]), norms
 
@@ -145,10 +148,12 @@ SCORED_COLUMNS = [
 ]
 
 
-def _score_stage(spark: SparkSession, folder: str, job: str, version: str) -> tuple[DataFrame, Clustering, Clustering, dict, dict]:
+def _score_stage(
+    spark: SparkSession, folder: str, job: str, version: str, clean: DataFrame | None = None
+) -> tuple[DataFrame, Clustering, Clustering, dict, dict]:
     """Scale, fit, score and pair both tables; save both models; write the scored table."""
-    eng_scaled, eng_norms = scaled_engagement(spark, folder, job, keep=(KEY, "session_count"))
-    exp_scaled, exp_norms = scaled_experience(spark, folder, job)
+    eng_scaled, eng_norms = scaled_engagement(spark, folder, job, keep=(KEY, "session_count"), clean=clean)
+    exp_scaled, exp_norms = scaled_experience(spark, folder, job, clean=clean)
     eng_fit = _fit_table(eng_scaled, ENG_SCALED, ENGAGEMENT_FEATURES, 3, None, KEY)
     exp_fit = _fit_table(exp_scaled, EXP_SCALED, EXPERIENCE_FEATURES, 3, None, "session_id")
     eng_named = _rename_features(eng_fit, ENGAGEMENT_FEATURES)
@@ -184,9 +189,9 @@ def segment_satisfaction(spark: SparkSession, folder: str, version: str = DEFAUL
 
 
 def _end_to_end(spark: SparkSession, folder: str, job: str, version: str) -> DataFrame:
-    stage(read_sessions(spark, folder), folder, job, "staged")
-    stage(clean_sessions_frame(spark, folder), folder, job, "clean")
-    scored, *_ = _score_stage(spark, folder, job, version)
+    staged = stage(read_sessions(spark, folder).select(*SESSION_COLUMNS), folder, job, "staged")
+    clean = stage(impute_row_median(staged), folder, job, "clean")
+    scored, *_ = _score_stage(spark, folder, job, version, clean=clean)
     pairs = scored.select(KEY, "session_id", "engagement_score", "experience_score")
     fit = fit_kmeans(pairs, SATISFACTION_FEATURES, 2, id_col="session_id").ordered()
     save_models(model_rows(spark, "satisfaction", version, fit), models_root(spark, folder))
@@ -217,9 +222,8 @@ def as_coded_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     engagement and the experience input, so the two scores are equal and the
     join gives one row per subscriber.
     """
-    from xdrlens.operators.cleaning import impute_row_median
     from xdrlens.operators.ordering import global_position
-    from xdrlens.schema import MEASURES, SESSION_COLUMNS
+    from xdrlens.schema import MEASURES
 
     raw = read_sessions(spark, folder).select(*SESSION_COLUMNS)
     numbered = global_position(raw, [F.asc("session_id")], "row_ordinal")
