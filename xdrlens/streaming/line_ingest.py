@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xdrlens.plans.outputs import output_dir
-from xdrlens.schema import EXPORT_LINE_SCHEMA
+from xdrlens.schema import EXPORT_LINE_SCHEMA, MEASURES
 from xdrlens.sources.export_lines import bind_columns, classified_lines, header_table, load_sessions
 from xdrlens.sources.tables import EXPORT_LINES, table_path
 from xdrlens.streaming.runner import is_directory, parquet_stream, run_until_caught_up, write_batch
@@ -35,6 +35,10 @@ STAGED_COLUMNS = [
 
 HEADER_LOG_SCHEMA = "file_name string, bom boolean, __positions array<int>, header_reordered boolean, batch_id int"
 HELD_SCHEMA = "line_id bigint, file_name string, line_no int, line string, batch_id int"
+STAGED_SCHEMA = ", ".join(
+    [f"{c} {'double' if c in MEASURES else 'int' if c == 'line_no' else 'string'}" for c in STAGED_COLUMNS] + ["batch_id int"]
+)
+QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string, batch_id int"
 
 
 class LineIngest:
@@ -76,7 +80,7 @@ def ingest_lines(spark: SparkSession, source: str, target: str, max_files_per_tr
     run_until_caught_up(stream.writeStream.foreachBatch(job.process), job.checkpoint)
     if not is_directory(spark, job.staged):
         return load_sessions(spark.createDataFrame([], EXPORT_LINE_SCHEMA))
-    return spark.read.parquet(job.staged).select(*STAGED_COLUMNS)
+    return spark.read.schema(STAGED_SCHEMA).parquet(job.staged).select(*STAGED_COLUMNS)
 
 
 def incremental_session_ingest(spark: SparkSession, folder: str) -> DataFrame:

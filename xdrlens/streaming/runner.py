@@ -37,8 +37,22 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+# State of streaming aggregations grows with the number of keys (subscribers,
+# distinct records); RocksDB keeps it on local disk instead of executor heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names another provider."""
+    current = spark.conf.get(STATE_STORE_CONF, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run the query over everything available now, then stop (resumable from ``checkpoint``)."""
+    use_rocksdb_state(SparkSession.active())
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
