@@ -2,13 +2,13 @@
 
 All reports are single grouped aggregates (partial aggregation before the
 shuffle).  Distinct subscriber counts are exact ``count(DISTINCT ...)``,
-which Spark plans as a two-level aggregate; approximate variants use
-HyperLogLog++ (``approx_count_distinct``) with the error bound asked for.
+which Spark plans as a two-level aggregate; approximate variants merge
+DataSketches HLL sketches, which are exact for small sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xdrlens.operators.features import drop_null_keys, engagement_aggregates, experience_columns, total_traffic
@@ -39,19 +39,30 @@ def location_traffic_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_by_location(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct subscribers per cell (HyperLogLog++) with exact session counts."""
+def distinct_estimate(column: str, lg_k: int) -> Column:
+    """Distinct non-null values as a DataSketches HLL estimate, 0 for none.
+
+    The sketch counts small sets exactly (coupon mode) and switches to HLL
+    registers when it fills; relative standard error is about
+    ``1.04 / sqrt(2 ** lg_k)``.  Sketches merge across tasks, so a group's
+    estimate never needs its rows in one place.
+    """
+    return F.coalesce(F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k))), F.lit(0)).cast("bigint")
+
+
+def approx_distinct_by_location(sessions: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct subscribers per cell (about 0.8% standard error) with exact session counts."""
     return sessions.groupBy("last_location").agg(
-        F.approx_count_distinct(KEY, rsd).cast("bigint").alias("subscribers_estimate"),
+        distinct_estimate(KEY, lg_k).alias("subscribers_estimate"),
         F.count(F.lit(1)).alias("sessions"),
     )
 
 
-def approx_subscriber_count(sessions: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct subscribers and handsets over all records, with the exact row count."""
+def approx_subscriber_count(sessions: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct subscribers and handsets (about 0.4% standard error), with the exact row count."""
     return sessions.agg(
-        F.approx_count_distinct(KEY, rsd).cast("bigint").alias("subscribers_estimate"),
-        F.approx_count_distinct("imei", rsd).cast("bigint").alias("handsets_estimate"),
+        distinct_estimate(KEY, lg_k).alias("subscribers_estimate"),
+        distinct_estimate("imei", lg_k).alias("handsets_estimate"),
         F.count(F.lit(1)).alias("sessions"),
     )
 

@@ -21,9 +21,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over all of them.
+
+    A small table stored as one row group is scanned by a single task, so
+    the row-wise work above it (row medians, CSV splitting) would run on one
+    core.  A large input already has many partitions and is left as it is.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazily read one named Parquet table from a folder."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread_small_scan(spark.read.parquet(table_path(folder, name)))
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
