@@ -116,3 +116,15 @@ def test_sessions_scored_with_saved_models(spark, sf01):
         assert r.experience_score == pytest.approx(want_exp)
         d = ((centres - np.array([r.engagement_score, r.experience_score])) ** 2).sum(1)
         assert r.satisfaction == sat["cluster"].iloc[int(d.argmin())]
+
+
+def test_satisfaction_shares_add_up(spark, sf01):
+    scored = saved_models.score_sessions_with_saved_models(spark, sf01).toPandas().dropna(subset=["satisfaction"])
+    share = saved_models.subscriber_satisfaction_share(spark, sf01).toPandas().set_index("msisdn")
+    want = scored.groupby("msisdn")["satisfaction"].agg(["count", "sum"])
+    assert len(share) == len(want)
+    for msisdn, r in want.iterrows():
+        assert share.loc[msisdn, "labelled_sessions"] == r["count"]
+        assert share.loc[msisdn, "satisfied_sessions"] == r["sum"]
+    makers = saved_models.handset_satisfaction_summary(spark, sf01).toPandas()
+    assert makers["sessions"].sum() == len(scored)

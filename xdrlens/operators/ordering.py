@@ -40,3 +40,12 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     table = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
     pos = (F.col("__mid").bitwiseAND(F.lit(_LOW_BITS)) + table[part]).cast("bigint")
     return numbered.withColumn(name, pos).drop("__mid")
+
+
+def sort_subscribers(table: DataFrame, metric: str, key: str = "msisdn") -> DataFrame:
+    """Subscribers ordered by ``metric``, heaviest first, ties by key in byte order.
+
+    A global sort: Spark range-partitions on the sort key (sampling the
+    boundaries first), so no task holds more than its range.
+    """
+    return table.orderBy(F.desc(metric), F.asc(key))

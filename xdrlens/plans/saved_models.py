@@ -22,7 +22,7 @@ from xdrlens.operators.scoring import label_by_version, least_centre_table, leas
 from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES
 from xdrlens.sources.models import load_model, reorder
-from xdrlens.sources.tables import read_model_centres, read_score_requests
+from xdrlens.sources.tables import read_model_centres, read_score_requests, read_sessions
 
 DEFAULT_VERSION = "001"
 
@@ -161,3 +161,40 @@ def score_sessions_with_saved_models(spark: SparkSession, folder: str, version:
         "experience_score",
         nearest_of(SATISFACTION_FEATURES, coords, ids).cast("int").alias("satisfaction"),
     )
+
+
+def subscriber_satisfaction_share(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Per subscriber: labelled sessions, satisfied sessions and their share, from the saved models.
+
+    One subscriber's sessions can fall in both segments, so a single label per
+    subscriber hides how mixed their experience is.  Sessions whose scores
+    are incomplete carry no label and are left out of the share.
+    """
+    scored = score_sessions_with_saved_models(spark, folder, version)
+    labelled = scored.where(F.col("satisfaction").isNotNull())
+    out = labelled.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("labelled_sessions"),
+        F.count(F.when(F.col("satisfaction") == 1, 1)).alias("satisfied_sessions"),
+    )
+    return out.select(
+        KEY, "labelled_sessions", "satisfied_sessions", (F.col("satisfied_sessions") / F.col("labelled_sessions")).alias("satisfied_share")
+    )
+
+
+def handset_satisfaction_summary(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+    """Per handset maker: labelled sessions, the satisfied share and mean scores, from the saved models."""
+    scored = score_sessions_with_saved_models(spark, folder, version)
+    makers = read_sessions_columns(spark, folder, ["session_id", "handset_manufacturer"])
+    labelled = scored.where(F.col("satisfaction").isNotNull()).join(makers, "session_id")
+    return labelled.groupBy("handset_manufacturer").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.countDistinct(KEY).alias("subscribers"),
+        F.avg(F.col("satisfaction").cast("double")).alias("satisfied_share"),
+        F.avg("engagement_score").alias("avg_engagement_score"),
+        F.avg("experience_score").alias("avg_experience_score"),
+    )
+
+
+def read_sessions_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Selected columns of the session table (the scan reads only these)."""
+    return read_sessions(spark, folder).select(*columns)

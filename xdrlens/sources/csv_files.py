@@ -40,13 +40,17 @@ def write_session_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = False) -> DataFrame:
     """Read session CSV files back, binding columns by header name.
 
     Measures must parse as numbers: a text value raises an error under ANSI
-    casting rather than turning silently into NULL.
+    casting rather than turning silently into NULL.  With ``extra_measures``
+    every further column is kept as a double measure after the known ones,
+    so it can take part in the row median.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    known = {h for _, h in file_columns()}
+    extra = [c for c in raw.columns if c not in known] if extra_measures else []
     missing = [h for _, h in file_columns() if h not in raw.columns]
     if missing:
         raise ValueError(f"CSV lacks columns: {missing}")
@@ -60,4 +64,5 @@ def read_session_csv(spark: SparkSession, path: str) -> DataFrame:
         elif c == "delivered_at":
             v = F.to_timestamp_ntz(v, F.lit(TIMESTAMP_FORMAT))
         out.append(v.alias(c))
-    return raw.select(*out).select(*SESSION_COLUMNS)
+    extras = [F.col(f"`{c}`").cast("double").alias(c) for c in extra]
+    return raw.select(*out, *extras).select(*SESSION_COLUMNS, *extra)
