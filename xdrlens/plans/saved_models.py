@@ -22,7 +22,7 @@ from xdrlens.operators.scoring import label_by_version, least_centre_table, leas
 from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES
 from xdrlens.sources.models import load_model, reorder
-from xdrlens.sources.tables import read_model_centres, read_score_requests, read_sessions
+from xdrlens.sources.tables import read_model_centres, read_score_requests
 
 DEFAULT_VERSION = "001"
 
@@ -145,10 +145,17 @@ def dedupe_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sessions_with_saved_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Satisfaction per session from the three saved models of one version, without refitting."""
+    return _labelled_sessions(spark, folder, version).select(
+        "session_id", KEY, "engagement_score", "experience_score", "satisfaction"
+    )
+
+
+def _labelled_sessions(spark: SparkSession, folder: str, version: str) -> DataFrame:
+    """Sessions with a key, both saved-model scores, the satisfaction label and the handset maker."""
     centres_table = read_model_centres(spark, folder)
     eng = engagement_scores(spark, folder, version).select(KEY, "engagement_score", "session_count")
     exp = experience_scores(spark, folder, version).where(F.col(KEY).isNotNull()).select(
-        "session_id", KEY, "experience_score"
+        "session_id", KEY, "handset_manufacturer", "experience_score"
     )
     total = eng.agg(F.sum("session_count").alias("n")).first()["n"] or 0
     pairs = split_hot_join(exp, eng, KEY, hot_keys(eng, KEY, "session_count", int(total)), "inner")
@@ -157,6 +164,7 @@ def score_sessions_with_saved_models(spark: SparkSession, folder: str, version:
     return pairs.select(
         "session_id",
         KEY,
+        "handset_manufacturer",
         "engagement_score",
         "experience_score",
         nearest_of(SATISFACTION_FEATURES, coords, ids).cast("int").alias("satisfaction"),
@@ -183,9 +191,7 @@ def subscriber_satisfaction_share(spark: SparkSession, folder: str, version: str
 
 def handset_satisfaction_summary(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Per handset maker: labelled sessions, the satisfied share and mean scores, from the saved models."""
-    scored = score_sessions_with_saved_models(spark, folder, version)
-    makers = read_sessions_columns(spark, folder, ["session_id", "handset_manufacturer"])
-    labelled = scored.where(F.col("satisfaction").isNotNull()).join(makers, "session_id")
+    labelled = _labelled_sessions(spark, folder, version).where(F.col("satisfaction").isNotNull())
     return labelled.groupBy("handset_manufacturer").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct(KEY).alias("subscribers"),
@@ -194,7 +200,3 @@ def handset_satisfaction_summary(spark: SparkSession, folder: str, version: str
         F.avg("experience_score").alias("avg_experience_score"),
     )
 
-
-def read_sessions_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Selected columns of the session table (the scan reads only these)."""
-    return read_sessions(spark, folder).select(*columns)
