@@ -1,5 +1,6 @@
 """Row-set comparison of a Spark result with a pandas frame, tolerant on doubles."""
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -34,6 +35,8 @@ def _close(a, b, rel=1e-9, abs_=1e-12):
         a = a.to_pydatetime()
     if hasattr(b, "to_pydatetime"):
         b = b.to_pydatetime()
+    if isinstance(a, dt.datetime) != isinstance(b, dt.datetime) and isinstance(a, dt.date) and isinstance(b, dt.date):
+        a, b = (a.date() if isinstance(a, dt.datetime) else a), (b.date() if isinstance(b, dt.datetime) else b)
     return a == b
 
 

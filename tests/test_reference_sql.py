@@ -36,6 +36,10 @@ CASES = [
     ("latest_satisfaction_per_subscriber", saved_models.latest_satisfaction_per_subscriber, R.LATEST_SATISFACTION_SQL, "msisdn"),
     ("engagement_score_saved_model", saved_models.engagement_score_saved_model, R.ENGAGEMENT_SAVED_SCORES_SQL, "msisdn"),
     ("experience_score_saved_model", saved_models.experience_score_saved_model, R.EXPERIENCE_SAVED_SCORES_SQL, "session_id"),
+    ("engagement_cluster_sizes_saved_model", saved_models.engagement_cluster_sizes_saved_model, R.ENGAGEMENT_CLUSTER_SIZES_SQL, "cluster"),
+    ("experience_cluster_share_by_handset", saved_models.experience_cluster_share_by_handset, R.EXPERIENCE_SHARE_BY_MAKER_SQL, ["handset_manufacturer", "cluster"]),
+    ("score_sessions_with_saved_models", saved_models.score_sessions_with_saved_models, R.SESSION_SATISFACTION_SQL, "session_id"),
+    ("late_records_report", sessions.late_records_report, R.LATE_RECORDS_SQL, "delivery_day"),
 ]
 
 

@@ -308,3 +308,73 @@ def experience_saved_scores_sql(version: str = "001") -> str:
 
 ENGAGEMENT_SAVED_SCORES_SQL = engagement_saved_scores_sql()
 EXPERIENCE_SAVED_SCORES_SQL = experience_saved_scores_sql()
+
+RUNNING_ENGAGEMENT_TOTALS_SQL = f"""WITH {FILLED_SESSIONS_CTE},{ENGAGEMENT_CTE}
+SELECT e.*, l.last_delivered_at FROM engagement e JOIN (
+  SELECT msisdn, max(delivered_at) AS last_delivered_at FROM xdr_sessions WHERE msisdn IS NOT NULL GROUP BY msisdn
+) l USING (msisdn)"""
+
+LANDED_ONCE_SQL = f"""SELECT session_id, bearer_id, msisdn, delivered_at FROM ({FIRST_DELIVERED_SESSIONS_SQL})"""
+
+STREAMED_EXPERIENCE_SCORES_SQL = f"""SELECT s.*, x.delivered_at FROM ({EXPERIENCE_SAVED_SCORES_SQL}) s
+JOIN xdr_sessions x USING (session_id)"""
+
+STREAMED_SATISFACTION_LABELS_SQL = f"""SELECT p.*, r.requested_at FROM ({PREDICTED_SATISFACTION_SQL}) p
+JOIN score_requests r USING (request_id)"""
+
+HOURLY_DELIVERY_VOLUME_SQL = """SELECT date_trunc('hour', delivered_at) AS delivery_hour, count(*) AS sessions,
+  count(DISTINCT msisdn) AS subscribers,
+  coalesce(sum(total_dl_bytes + total_ul_bytes) FILTER (
+    WHERE NOT isnan(total_dl_bytes) AND NOT isnan(total_ul_bytes)), 0.0) AS total_traffic
+FROM xdr_sessions GROUP BY 1"""
+
+ENGAGEMENT_CLUSTER_SIZES_SQL = f"""WITH scored AS ({ENGAGEMENT_SAVED_SCORES_SQL}),
+clusters AS (SELECT cluster FROM model_centres WHERE model_name = 'engagement' AND version = '001'),
+counts AS (SELECT engagement_cluster AS cluster, count(*) AS n FROM scored GROUP BY 1)
+SELECT c.cluster, coalesce(n, 0) AS subscribers, coalesce(n, 0) / (SELECT count(*) FROM scored) AS share
+FROM clusters c LEFT JOIN counts USING (cluster)"""
+
+EXPERIENCE_SHARE_BY_MAKER_SQL = f"""WITH scored AS ({EXPERIENCE_SAVED_SCORES_SQL}),
+made AS (
+  SELECT x.handset_manufacturer, s.experience_cluster AS cluster
+  FROM scored s JOIN xdr_sessions x USING (session_id) WHERE s.experience_cluster IS NOT NULL
+),
+counts AS (SELECT handset_manufacturer, cluster, count(*) AS sessions FROM made GROUP BY ALL)
+SELECT handset_manufacturer, cluster, sessions,
+  sessions / sum(sessions) OVER (PARTITION BY handset_manufacturer) AS share
+FROM counts"""
+
+SESSION_SATISFACTION_SQL = f"""WITH eng AS ({ENGAGEMENT_SAVED_SCORES_SQL}),
+exp AS ({EXPERIENCE_SAVED_SCORES_SQL}),
+sat AS (
+  SELECT cluster, centre[list_position(feature_names, 'engagement_score')] AS ce,
+    centre[list_position(feature_names, 'experience_score')] AS cx
+  FROM model_centres WHERE model_name = 'satisfaction' AND version = '001'
+),
+pairs AS (
+  SELECT x.session_id, x.msisdn, e.engagement_score, x.experience_score
+  FROM exp x JOIN eng e USING (msisdn) WHERE x.msisdn IS NOT NULL
+),
+labels AS (
+  SELECT p.session_id, CAST(arg_min(s.cluster, ((p.engagement_score - s.ce) * (p.engagement_score - s.ce)
+    + (p.experience_score - s.cx) * (p.experience_score - s.cx), s.cluster)) AS INTEGER) AS satisfaction
+  FROM pairs p, sat s WHERE p.engagement_score IS NOT NULL AND p.experience_score IS NOT NULL
+  GROUP BY p.session_id
+)
+SELECT p.*, l.satisfaction FROM pairs p LEFT JOIN labels l USING (session_id)"""
+
+LATE_RECORDS_SQL = """WITH parsed AS (
+  SELECT delivered_at,
+    coalesce(try_strptime(end_time, '%m/%d/%Y %H:%M'), try_strptime(end_time, '%Y-%m-%d %H:%M:%S')) AS ended
+  FROM xdr_sessions
+),
+delays AS (
+  SELECT CAST(delivered_at AS DATE) AS delivery_day, ended,
+    epoch_us(delivered_at) - epoch_us(ended) AS delay_us
+  FROM parsed
+)
+SELECT delivery_day, count(*) AS sessions,
+  count(*) FILTER (WHERE ended IS NOT NULL AND delay_us > 3600000000) AS late,
+  count(*) FILTER (WHERE ended IS NULL) AS unreadable,
+  max(delay_us / 3600000000.0) FILTER (WHERE ended IS NOT NULL AND delay_us > 3600000000) AS max_delay_hours
+FROM delays GROUP BY delivery_day"""
