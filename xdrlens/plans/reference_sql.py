@@ -378,3 +378,82 @@ SELECT delivery_day, count(*) AS sessions,
   count(*) FILTER (WHERE ended IS NULL) AS unreadable,
   max(delay_us / 3600000000.0) FILTER (WHERE ended IS NOT NULL AND delay_us > 3600000000) AS max_delay_hours
 FROM delays GROUP BY delivery_day"""
+
+
+def _export_lines_cte() -> str:
+    """Export lines split into fields and classified, bound to each file's header by name."""
+    from xdrlens.functions.csv_fields import BYTE_ORDER_MARK, FIELD_PATTERN, NUMBER_PATTERN
+    from xdrlens.schema import HEADER_NAMES
+
+    def unquote(expr: str) -> str:
+        return (
+            f"list_transform({expr}, lambda f: CASE WHEN starts_with(f, '\"') "
+            f"THEN replace(regexp_replace(f, '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE f END)"
+        )
+
+    split = unquote(f"regexp_extract_all(',' || {{}}, '{FIELD_PATTERN}', 1)")
+    positions = ", ".join(f"list_position(names, '{h}')" for h in HEADER_NAMES)
+    measure_ok = " AND ".join(
+        f"(fields[positions[{i + 1}]] IN ('', 'NA', 'NaN', 'null') OR regexp_full_match(fields[positions[{i + 1}]], '{NUMBER_PATTERN[1:-1]}'))"
+        for i in range(9, 18)
+    )
+    return f"""
+headers AS (
+  SELECT file_name, starts_with(line, '{BYTE_ORDER_MARK}') AS bom,
+    {split.format(f"regexp_replace(line, '^{BYTE_ORDER_MARK}', '')")} AS names
+  FROM session_csv_lines WHERE line_no = 1
+),
+bound AS (
+  SELECT file_name, bom, names, [{positions}] AS positions FROM headers
+),
+body AS (
+  SELECT l.file_name, l.line_no, l.line, b.positions,
+    CASE WHEN l.line <> '' THEN {split.format("l.line")} END AS fields
+  FROM session_csv_lines l JOIN bound b USING (file_name) WHERE l.line_no <> 1
+),
+classified AS (
+  SELECT *, CASE WHEN line = '' THEN 'blank'
+    WHEN len(fields) <> 18 THEN 'field_count'
+    WHEN NOT coalesce({measure_ok}, false) THEN 'bad_number'
+    ELSE 'loaded' END AS status
+  FROM body
+)"""
+
+
+def _loaded_columns() -> str:
+    from xdrlens.schema import EXPORT_COLUMNS, MEASURES
+
+    cols = []
+    for i, c in enumerate(EXPORT_COLUMNS):
+        v = f"fields[positions[{i + 1}]]"
+        if c in MEASURES:
+            cols.append(f"CASE WHEN {v} IN ('', 'NA', 'NaN', 'null') THEN NULL ELSE CAST({v} AS DOUBLE) END AS {c}")
+        else:
+            cols.append(f"nullif({v}, '') AS {c}")
+    return ",\n  ".join(cols)
+
+
+LOADED_SESSIONS_SQL = f"WITH {_export_lines_cte()}\nSELECT file_name, line_no,\n  {_loaded_columns()}\nFROM classified WHERE status = 'loaded'"
+
+QUARANTINED_LINES_SQL = (
+    f"WITH {_export_lines_cte()}\nSELECT file_name, line_no, line, status AS reason FROM classified "
+    "WHERE status IN ('field_count', 'bad_number')"
+)
+
+
+def _load_summary_sql() -> str:
+    from xdrlens.schema import HEADER_NAMES
+
+    expected = ", ".join(f"'{h}'" for h in HEADER_NAMES)
+    return f"""WITH {_export_lines_cte()}
+SELECT b.file_name,
+  count(*) FILTER (WHERE status = 'loaded') AS loaded,
+  count(*) FILTER (WHERE status IN ('field_count', 'bad_number')) AS quarantined,
+  count(*) FILTER (WHERE status = 'blank') AS blank,
+  b.names <> [{expected}] AS header_reordered,
+  b.bom
+FROM bound b LEFT JOIN classified c USING (file_name)
+GROUP BY b.file_name, b.names, b.bom"""
+
+
+EXPORT_LOAD_SUMMARY_SQL = _load_summary_sql()
