@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from xdrlens.plans import reference_sql as R
-from xdrlens.plans import ingest, saved_models, sessions
+from xdrlens.plans import ingest, saved_models, scoring, sessions
 
 CASES = [
     ("clean_sessions", sessions.clean_sessions, R.CLEAN_SESSIONS_SQL, "session_id"),
@@ -43,6 +43,9 @@ CASES = [
     ("load_sessions", ingest.load_sessions, R.LOADED_SESSIONS_SQL, ["file_name", "line_no"]),
     ("quarantine_bad_lines", ingest.quarantine_bad_lines, R.QUARANTINED_LINES_SQL, ["file_name", "line_no"]),
     ("csv_load_summary", ingest.csv_load_summary, R.EXPORT_LOAD_SUMMARY_SQL, "file_name"),
+    ("engagement_clusters_lloyd", scoring.engagement_clusters_lloyd, R.ENGAGEMENT_LLOYD_SQL, "cluster"),
+    ("experience_clusters_lloyd", scoring.experience_clusters_lloyd, R.EXPERIENCE_LLOYD_SQL, "cluster"),
+    ("satisfaction_clusters_lloyd", scoring.satisfaction_clusters_lloyd, R.SATISFACTION_LLOYD_SQL, "cluster"),
 ]
 
 

@@ -214,22 +214,23 @@ SELECT model_name, version,
   min(signed_sum) AS signed_sum, count(*) AS centres
 FROM signed GROUP BY model_name, version"""
 
+# Score requests with NaN scores turned into NULL.
+NAN_FREE_REQUESTS_SQL = """SELECT * EXCLUDE (engagement_score, experience_score),
+    CASE WHEN isnan(engagement_score) OR CAST(engagement_score AS VARCHAR) = 'nan' THEN NULL
+      ELSE engagement_score END AS engagement_score,
+    CASE WHEN isnan(experience_score) OR CAST(experience_score AS VARCHAR) = 'nan' THEN NULL
+      ELSE experience_score END AS experience_score
+  FROM score_requests"""
+
 # Satisfaction label of each request from the model version it names.
-PREDICTED_REQUESTS_CTE = """
+PREDICTED_REQUESTS_CTE = f"""
 sat_centres AS (
   SELECT version, cluster,
     centre[list_position(feature_names, 'engagement_score')] AS ce,
     centre[list_position(feature_names, 'experience_score')] AS cx
   FROM model_centres WHERE model_name = 'satisfaction'
 ),
-clean_requests AS (
-  SELECT * EXCLUDE (engagement_score, experience_score),
-    CASE WHEN isnan(engagement_score) OR CAST(engagement_score AS VARCHAR) = 'nan' THEN NULL
-      ELSE engagement_score END AS engagement_score,
-    CASE WHEN isnan(experience_score) OR CAST(experience_score AS VARCHAR) = 'nan' THEN NULL
-      ELSE experience_score END AS experience_score
-  FROM score_requests
-),
+clean_requests AS ({NAN_FREE_REQUESTS_SQL}),
 distances AS (
   SELECT r.request_id, c.cluster,
     (r.engagement_score - c.ce) * (r.engagement_score - c.ce) + (r.experience_score - c.cx) * (r.experience_score - c.cx) AS d
@@ -457,3 +458,74 @@ GROUP BY b.file_name, b.names, b.bom"""
 
 
 EXPORT_LOAD_SUMMARY_SQL = _load_summary_sql()
+
+
+def _lloyd_sql(points_sql: str, id_col: str, features: list[str], signs: list[int], k: int, rounds: int = 10) -> str:
+    """Fixed-round Lloyd fit from the band start, unrolled into one CTE per round.
+
+    Each centre enters the distance expressions as a scalar subquery, so a
+    round is one pass over the points with k constant centres.
+    """
+    signed = " + ".join(f"({s}) * {f}" for f, s in zip(features, signs, strict=True))
+    if k == 3:
+        band = "CASE WHEN s < m - 0.43 * d THEN 0 WHEN s > m + 0.43 * d THEN 2 ELSE 1 END"
+    else:
+        band = "CASE WHEN s < m THEN 0 ELSE 1 END"
+    avgs = ", ".join(f"avg({f}) AS {f}" for f in features)
+    feats = ", ".join(features)
+
+    def coord(table: str, j: int, f: str) -> str:
+        return f"(SELECT {f} FROM {table} WHERE c = {j})"
+
+    def dist(table: str, j: int) -> str:
+        return " + ".join(f"({f} - {coord(table, j, f)}) * ({f} - {coord(table, j, f)})" for f in features)
+
+    def nearest(table: str) -> str:
+        ds = [f"coalesce({dist(table, j)}, 'infinity'::DOUBLE)" for j in range(k)]
+        return f"CAST(list_position([{', '.join(ds)}], list_min([{', '.join(ds)}])) - 1 AS INTEGER)"
+
+    ctes = [
+        f"pts AS (SELECT {id_col} AS id, {feats}, {signed} AS s FROM ({points_sql}) "
+        f"WHERE {' AND '.join(f'{f} IS NOT NULL' for f in features)})",
+        "st AS (SELECT avg(s) AS m, stddev_pop(s) AS d FROM pts)",
+        f"banded AS (SELECT pts.*, {band} AS b FROM pts, st)",
+        f"start0 AS (SELECT b AS c, {avgs} FROM banded GROUP BY b)",
+    ]
+    for j in range(k):
+        prev = f"start{j}"
+        far = (
+            f"(SELECT id, min(({' + '.join(f'(p.{f} - q.{f}) * (p.{f} - q.{f})' for f in features)})) AS near "
+            f"FROM pts p, {prev} q GROUP BY id)"
+        )
+        ctes.append(
+            f"start{j + 1} AS (SELECT * FROM {prev} UNION ALL "
+            f"SELECT {j} AS c, {', '.join('p.' + f for f in features)} FROM pts p JOIN "
+            f"(SELECT id FROM {far} ORDER BY near DESC, id LIMIT 1) w USING (id) "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {prev} WHERE c = {j}))"
+        )
+    ctes.append(f"cent0 AS (SELECT * FROM start{k})")
+    for r in range(1, rounds + 1):
+        prev = f"cent{r - 1}"
+        ctes.append(f"a{r} AS (SELECT id, {feats}, {nearest(prev)} AS c FROM pts)")
+        keep = ", ".join(f"coalesce(m.{f}, p.{f}) AS {f}" for f in features)
+        ctes.append(f"cent{r} AS (SELECT p.c, {keep} FROM {prev} p LEFT JOIN (SELECT c, {avgs} FROM a{r} GROUP BY c) m USING (c))")
+    centres = ", ".join(f"x.{f} AS {f.removesuffix('_scaled')}_centre" for f in features)
+    return (
+        "WITH " + ",\n".join(ctes) + f"\nSELECT CAST(x.c AS INTEGER) AS cluster, {centres}, "
+        f"coalesce(n, 0) AS size FROM cent{rounds} x LEFT JOIN (SELECT c, count(*) AS n FROM a{rounds} GROUP BY c) z USING (c)"
+    )
+
+
+ENGAGEMENT_LLOYD_SQL = _lloyd_sql(
+    NORMALIZED_ENGAGEMENT_SQL, "msisdn", ["dur_ms_scaled", "total_traffic_scaled", "session_count_scaled"], [1, 1, 1], 3
+)
+EXPERIENCE_LLOYD_SQL = _lloyd_sql(
+    NORMALIZED_EXPERIENCE_SQL, "session_id", ["rtt_ms_scaled", "tp_kbps_scaled", "retrans_bytes_scaled"], [-1, 1, -1], 3
+)
+SATISFACTION_LLOYD_SQL = _lloyd_sql(
+    NAN_FREE_REQUESTS_SQL,
+    "request_id",
+    ["engagement_score", "experience_score"],
+    [1, 1],
+    2,
+)
