@@ -46,6 +46,9 @@ CASES = [
     ("engagement_clusters_lloyd", scoring.engagement_clusters_lloyd, R.ENGAGEMENT_LLOYD_SQL, "cluster"),
     ("experience_clusters_lloyd", scoring.experience_clusters_lloyd, R.EXPERIENCE_LLOYD_SQL, "cluster"),
     ("satisfaction_clusters_lloyd", scoring.satisfaction_clusters_lloyd, R.SATISFACTION_LLOYD_SQL, "cluster"),
+    ("engagement_clusters", scoring.engagement_clusters, R.ENGAGEMENT_FIXED_POINT_SQL, "cluster"),
+    ("experience_clusters", scoring.experience_clusters, R.EXPERIENCE_FIXED_POINT_SQL, "cluster"),
+    ("satisfaction_clusters", scoring.satisfaction_clusters, R.SATISFACTION_FIXED_POINT_SQL, "cluster"),
 ]
 
 

@@ -529,3 +529,32 @@ SATISFACTION_LLOYD_SQL = _lloyd_sql(
     [1, 1],
     2,
 )
+
+
+def _fixed_point_sql(points_sql: str, id_col: str, features: list[str], signs: list[int], k: int, rounds: int) -> str:
+    """Lloyd from the band start run for ``rounds`` rounds (past convergence), centres ordered
+    by ascending signed sum, with each cluster's size and the total squared distance."""
+    body = _lloyd_sql(points_sql, id_col, features, signs, k, rounds)
+    signed = " + ".join(f"({s}) * {f.removesuffix('_scaled')}_centre" for f, s in zip(features, signs, strict=True))
+    coords = ", ".join(f"{f.removesuffix('_scaled')}_centre" for f in features)
+    cost = " + ".join(f"(p.{f} - c.{f.removesuffix('_scaled')}_centre) * (p.{f} - c.{f.removesuffix('_scaled')}_centre)" for f in features)
+    return f"""WITH fit AS ({body}),
+ordered AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY {signed}, {coords}) - 1 AS INTEGER) AS rank FROM fit
+),
+pts AS (SELECT * FROM ({points_sql}) WHERE {' AND '.join(f'{f} IS NOT NULL' for f in features)}),
+costs AS (
+  SELECT sum(d) AS cost FROM (SELECT min({cost}) AS d FROM pts p, ordered c GROUP BY p.{id_col})
+)
+SELECT rank AS cluster, {coords}, size, cost FROM ordered, costs"""
+
+
+ENGAGEMENT_FIXED_POINT_SQL = _fixed_point_sql(
+    NORMALIZED_ENGAGEMENT_SQL, "msisdn", ["dur_ms_scaled", "total_traffic_scaled", "session_count_scaled"], [1, 1, 1], 3, 40
+)
+EXPERIENCE_FIXED_POINT_SQL = _fixed_point_sql(
+    NORMALIZED_EXPERIENCE_SQL, "session_id", ["rtt_ms_scaled", "tp_kbps_scaled", "retrans_bytes_scaled"], [-1, 1, -1], 3, 40
+)
+SATISFACTION_FIXED_POINT_SQL = _fixed_point_sql(
+    NAN_FREE_REQUESTS_SQL, "request_id", ["engagement_score", "experience_score"], [1, 1], 2, 40
+)
