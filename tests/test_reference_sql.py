@@ -49,6 +49,9 @@ CASES = [
     ("engagement_clusters", scoring.engagement_clusters, R.ENGAGEMENT_FIXED_POINT_SQL, "cluster"),
     ("experience_clusters", scoring.experience_clusters, R.EXPERIENCE_FIXED_POINT_SQL, "cluster"),
     ("satisfaction_clusters", scoring.satisfaction_clusters, R.SATISFACTION_FIXED_POINT_SQL, "cluster"),
+    ("score_subscribers", scoring.score_subscribers, R.SCORED_PAIRS_SQL, "session_id"),
+    ("satisfaction_end_to_end", scoring.satisfaction_end_to_end, R.SESSION_SATISFACTION_END_TO_END_SQL, "session_id"),
+    ("segment_satisfaction", scoring.segment_satisfaction, R.REQUEST_SEGMENTS_SQL, "request_id"),
 ]
 
 

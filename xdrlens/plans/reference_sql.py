@@ -485,7 +485,7 @@ def _lloyd_sql(points_sql: str, id_col: str, features: list[str], signs: list[in
         return f"CAST(list_position([{', '.join(ds)}], list_min([{', '.join(ds)}])) - 1 AS INTEGER)"
 
     ctes = [
-        f"pts AS (SELECT {id_col} AS id, {feats}, {signed} AS s FROM ({points_sql}) "
+        f"pts AS MATERIALIZED (SELECT {id_col} AS id, {feats}, {signed} AS s FROM ({points_sql}) "
         f"WHERE {' AND '.join(f'{f} IS NOT NULL' for f in features)})",
         "st AS (SELECT avg(s) AS m, stddev_pop(s) AS d FROM pts)",
         f"banded AS (SELECT pts.*, {band} AS b FROM pts, st)",
@@ -506,9 +506,9 @@ def _lloyd_sql(points_sql: str, id_col: str, features: list[str], signs: list[in
     ctes.append(f"cent0 AS (SELECT * FROM start{k})")
     for r in range(1, rounds + 1):
         prev = f"cent{r - 1}"
-        ctes.append(f"a{r} AS (SELECT id, {feats}, {nearest(prev)} AS c FROM pts)")
+        ctes.append(f"a{r} AS MATERIALIZED (SELECT id, {feats}, {nearest(prev)} AS c FROM pts)")
         keep = ", ".join(f"coalesce(m.{f}, p.{f}) AS {f}" for f in features)
-        ctes.append(f"cent{r} AS (SELECT p.c, {keep} FROM {prev} p LEFT JOIN (SELECT c, {avgs} FROM a{r} GROUP BY c) m USING (c))")
+        ctes.append(f"cent{r} AS MATERIALIZED (SELECT p.c, {keep} FROM {prev} p LEFT JOIN (SELECT c, {avgs} FROM a{r} GROUP BY c) m USING (c))")
     centres = ", ".join(f"x.{f} AS {f.removesuffix('_scaled')}_centre" for f in features)
     return (
         "WITH " + ",\n".join(ctes) + f"\nSELECT CAST(x.c AS INTEGER) AS cluster, {centres}, "
@@ -558,3 +558,60 @@ EXPERIENCE_FIXED_POINT_SQL = _fixed_point_sql(
 SATISFACTION_FIXED_POINT_SQL = _fixed_point_sql(
     NAN_FREE_REQUESTS_SQL, "request_id", ["engagement_score", "experience_score"], [1, 1], 2, 40
 )
+
+
+def _ordered_fit_sql(points_sql: str, id_col: str, features: list[str], signs: list[int], k: int, rounds: int = 40) -> str:
+    """Centres of the fixed-point fit, numbered by ascending signed sum, one column per feature."""
+    body = _lloyd_sql(points_sql, id_col, features, signs, k, rounds)
+    signed = " + ".join(f"({s}) * {f.removesuffix('_scaled')}_centre" for f, s in zip(features, signs, strict=True))
+    coords = ", ".join(f"{f.removesuffix('_scaled')}_centre" for f in features)
+    return f"""SELECT CAST(row_number() OVER (ORDER BY {signed}, {coords}) - 1 AS INTEGER) AS cluster, {coords}
+FROM ({body})"""
+
+
+def _score_cols(centres: str, features: list[str], k: int, cluster: str, score: str) -> str:
+    """Nearest ordered cluster and distance to cluster 0, NULL for incomplete rows."""
+
+    def coord(j: int, f: str) -> str:
+        return f"(SELECT {f.removesuffix('_scaled')}_centre FROM {centres} WHERE cluster = {j})"
+
+    def dist(j: int) -> str:
+        return " + ".join(f"({f} - {coord(j, f)}) * ({f} - {coord(j, f)})" for f in features)
+
+    ok = " AND ".join(f"{f} IS NOT NULL" for f in features)
+    ds = ", ".join(dist(j) for j in range(k))
+    return (
+        f"CASE WHEN {ok} THEN CAST(list_position([{ds}], list_min([{ds}])) - 1 AS INTEGER) END AS {cluster}, "
+        f"CASE WHEN {ok} THEN sqrt({dist(0)}) END AS {score}"
+    )
+
+
+_ENG_SCALED = ["dur_ms_scaled", "total_traffic_scaled", "session_count_scaled"]
+_EXP_SCALED = ["rtt_ms_scaled", "tp_kbps_scaled", "retrans_bytes_scaled"]
+_SAT = ["engagement_score", "experience_score"]
+
+SCORED_PAIRS_SQL = f"""WITH eng_pts AS MATERIALIZED ({NORMALIZED_ENGAGEMENT_SQL}),
+exp_pts AS MATERIALIZED ({NORMALIZED_EXPERIENCE_SQL}),
+eng_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM eng_pts", "msisdn", _ENG_SCALED, [1, 1, 1], 3)}),
+exp_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM exp_pts", "session_id", _EXP_SCALED, [-1, 1, -1], 3)}),
+eng_s AS (SELECT msisdn, {", ".join(_ENG_SCALED)}, {_score_cols("eng_c", _ENG_SCALED, 3, "engagement_cluster", "engagement_score")} FROM eng_pts),
+exp_s AS (SELECT session_id, msisdn, {", ".join(_EXP_SCALED)}, {_score_cols("exp_c", _EXP_SCALED, 3, "experience_cluster", "experience_score")} FROM exp_pts)
+SELECT e.msisdn, x.session_id, {", ".join("e." + f for f in _ENG_SCALED)}, e.engagement_cluster, e.engagement_score,
+  {", ".join("x." + f for f in _EXP_SCALED)}, x.experience_cluster, x.experience_score
+FROM eng_s e JOIN exp_s x ON e.msisdn = x.msisdn"""
+
+SESSION_SATISFACTION_END_TO_END_SQL = f"""WITH pairs AS MATERIALIZED (
+  SELECT msisdn, session_id, engagement_score, experience_score FROM ({SCORED_PAIRS_SQL})
+),
+sat_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM pairs", "session_id", _SAT, [1, 1], 2)})
+SELECT * EXCLUDE (unused_distance) FROM (
+  SELECT msisdn, session_id, engagement_score, experience_score,
+    {_score_cols("sat_c", _SAT, 2, "satisfaction", "unused_distance")}
+  FROM pairs
+)"""
+
+REQUEST_SEGMENTS_SQL = f"""WITH reqs AS MATERIALIZED ({NAN_FREE_REQUESTS_SQL}),
+sat_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM reqs", "request_id", _SAT, [1, 1], 2)})
+SELECT * EXCLUDE (unused_distance) FROM (
+  SELECT request_id, msisdn, {_score_cols("sat_c", _SAT, 2, "satisfaction", "unused_distance")} FROM reqs
+)"""
