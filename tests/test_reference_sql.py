@@ -52,6 +52,7 @@ CASES = [
     ("score_subscribers", scoring.score_subscribers, R.SCORED_PAIRS_SQL, "session_id"),
     ("satisfaction_end_to_end", scoring.satisfaction_end_to_end, R.SESSION_SATISFACTION_END_TO_END_SQL, "session_id"),
     ("segment_satisfaction", scoring.segment_satisfaction, R.REQUEST_SEGMENTS_SQL, "request_id"),
+    ("save_cluster_models", scoring.save_cluster_models, R.SAVED_MODEL_ROWS_SQL, ["model_name", "cluster"]),
 ]
 
 

@@ -615,3 +615,25 @@ sat_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM reqs", "request_id", _SA
 SELECT * EXCLUDE (unused_distance) FROM (
   SELECT request_id, msisdn, {_score_cols("sat_c", _SAT, 2, "satisfaction", "unused_distance")} FROM reqs
 )"""
+
+SAVED_MODEL_ROWS_SQL = f"""WITH eng_pts AS MATERIALIZED ({NORMALIZED_ENGAGEMENT_SQL}),
+exp_pts AS MATERIALIZED ({NORMALIZED_EXPERIENCE_SQL}),
+eng_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM eng_pts", "msisdn", _ENG_SCALED, [1, 1, 1], 3)}),
+exp_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM exp_pts", "session_id", _EXP_SCALED, [-1, 1, -1], 3)}),
+pairs AS MATERIALIZED (SELECT msisdn, session_id, engagement_score, experience_score FROM ({SCORED_PAIRS_SQL})),
+sat_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM pairs", "session_id", _SAT, [1, 1], 2)}),
+eng_n AS ({ENGAGEMENT_NORMS_SQL}),
+exp_n AS ({EXPERIENCE_NORMS_SQL})
+SELECT 'engagement' AS model_name, '001' AS version, cluster, ['dur_ms', 'total_traffic', 'session_count'] AS feature_names,
+  [dur_ms_centre, total_traffic_centre, session_count_centre] AS centre,
+  (SELECT [dur_ms_norm, total_traffic_norm, session_count_norm] FROM eng_n) AS norms
+FROM eng_c
+UNION ALL
+SELECT 'experience', '001', cluster, ['rtt_ms', 'tp_kbps', 'retrans_bytes'],
+  [rtt_ms_centre, tp_kbps_centre, retrans_bytes_centre],
+  (SELECT [rtt_ms_norm, tp_kbps_norm, retrans_bytes_norm] FROM exp_n)
+FROM exp_c
+UNION ALL
+SELECT 'satisfaction', '001', cluster, ['engagement_score', 'experience_score'],
+  [engagement_score_centre, experience_score_centre], NULL
+FROM sat_c"""
