@@ -52,6 +52,8 @@ CASES = [
     ("score_subscribers", scoring.score_subscribers, R.SCORED_PAIRS_SQL, "session_id"),
     ("satisfaction_end_to_end", scoring.satisfaction_end_to_end, R.SESSION_SATISFACTION_END_TO_END_SQL, "session_id"),
     ("segment_satisfaction", scoring.segment_satisfaction, R.REQUEST_SEGMENTS_SQL, "request_id"),
+    ("subscriber_satisfaction_share", saved_models.subscriber_satisfaction_share, R.SUBSCRIBER_SATISFACTION_SHARE_SQL, "msisdn"),
+    ("handset_satisfaction_summary", saved_models.handset_satisfaction_summary, R.HANDSET_SATISFACTION_SUMMARY_SQL, "handset_manufacturer"),
     ("save_cluster_models", scoring.save_cluster_models, R.SAVED_MODEL_ROWS_SQL, ["model_name", "cluster"]),
 ]
 
