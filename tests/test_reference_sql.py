@@ -54,6 +54,7 @@ CASES = [
     ("segment_satisfaction", scoring.segment_satisfaction, R.REQUEST_SEGMENTS_SQL, "request_id"),
     ("subscriber_satisfaction_share", saved_models.subscriber_satisfaction_share, R.SUBSCRIBER_SATISFACTION_SHARE_SQL, "msisdn"),
     ("handset_satisfaction_summary", saved_models.handset_satisfaction_summary, R.HANDSET_SATISFACTION_SUMMARY_SQL, "handset_manufacturer"),
+    ("as_coded_satisfaction", scoring.as_coded_satisfaction, R.AS_CODED_SATISFACTION_SQL, "msisdn"),
     ("save_cluster_models", scoring.save_cluster_models, R.SAVED_MODEL_ROWS_SQL, ["model_name", "cluster"]),
 ]
 

@@ -648,3 +648,46 @@ HANDSET_SATISFACTION_SUMMARY_SQL = f"""SELECT x.handset_manufacturer, count(*) A
   avg(s.engagement_score) AS avg_engagement_score, avg(s.experience_score) AS avg_experience_score
 FROM ({SESSION_SATISFACTION_SQL}) s JOIN xdr_sessions x USING (session_id)
 WHERE s.satisfaction IS NOT NULL GROUP BY x.handset_manufacturer"""
+
+_CODED_LIST = f"{_LIST}, row_ordinal"
+_CODED_ENG = [*_ENG_SCALED, "file_row_scaled"]
+
+# The run as its code wires it: the 0-based row number in session_id order joins
+# the row median, the engagement rank by duration becomes a fourth feature, and
+# the engagement scores stand in for both scores of each pair.
+AS_CODED_SATISFACTION_SQL = f"""WITH nan_free AS (
+  SELECT * EXCLUDE ({_LIST}),
+    {_NAN_FREE},
+    CAST(row_number() OVER (ORDER BY session_id) - 1 AS DOUBLE) AS row_ordinal
+  FROM xdr_sessions
+),
+with_median AS (
+  SELECT *, list_median(list_filter([{_CODED_LIST}], lambda x: x IS NOT NULL)) AS med FROM nan_free
+),
+filled AS (SELECT msisdn, {_FILLED} FROM with_median),
+{ENGAGEMENT_CTE.strip()},
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY dur_ms DESC, msisdn) - 1 AS DOUBLE) AS file_row FROM engagement
+),
+norms AS (
+  SELECT sqrt(sum(dur_ms * dur_ms)) AS a, sqrt(sum(total_traffic * total_traffic)) AS b,
+    sqrt(sum(CAST(session_count AS DOUBLE) * session_count)) AS c, sqrt(sum(file_row * file_row)) AS d
+  FROM ranked
+),
+pts AS MATERIALIZED (
+  SELECT msisdn,
+    dur_ms / (CASE WHEN a = 0 THEN 1 ELSE a END) AS dur_ms_scaled,
+    total_traffic / (CASE WHEN b = 0 THEN 1 ELSE b END) AS total_traffic_scaled,
+    session_count / (CASE WHEN c = 0 THEN 1 ELSE c END) AS session_count_scaled,
+    file_row / (CASE WHEN d = 0 THEN 1 ELSE d END) AS file_row_scaled
+  FROM ranked, norms
+),
+eng_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM pts", "msisdn", _CODED_ENG, [1, 1, 1, 1], 3)}),
+scored AS (SELECT msisdn, {_score_cols("eng_c", _CODED_ENG, 3, "unused_cluster", "score")} FROM pts),
+pairs AS MATERIALIZED (SELECT msisdn, score AS engagement_score, score AS experience_score FROM scored),
+sat_c AS MATERIALIZED ({_ordered_fit_sql("SELECT * FROM pairs", "msisdn", _SAT, [1, 1], 2)})
+SELECT * EXCLUDE (unused_distance) FROM (
+  SELECT msisdn, engagement_score, experience_score,
+    {_score_cols("sat_c", _SAT, 2, "satisfaction", "unused_distance")}
+  FROM pairs
+)"""
