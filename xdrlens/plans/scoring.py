@@ -11,6 +11,8 @@ the plan as literals.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,11 +153,26 @@ SCORED_COLUMNS = [
 def _score_stage(
     spark: SparkSession, folder: str, job: str, version: str, clean: DataFrame | None = None
 ) -> tuple[DataFrame, Clustering, Clustering, dict, dict]:
-    """Scale, fit, score and pair both tables; save both models; write the scored table."""
-    eng_scaled, eng_norms = scaled_engagement(spark, folder, job, keep=(KEY, "session_count"), clean=clean)
-    exp_scaled, exp_norms = scaled_experience(spark, folder, job, clean=clean)
-    eng_fit = _fit_table(eng_scaled, ENG_SCALED, ENGAGEMENT_FEATURES, 3, None, KEY)
-    exp_fit = _fit_table(exp_scaled, EXP_SCALED, EXPERIENCE_FEATURES, 3, None, "session_id")
+    """Scale, fit, score and pair both tables; save both models; write the scored table.
+
+    The engagement and experience sides share nothing until the pairing join,
+    so they run side by side: each fit is a chain of short jobs, and the
+    cluster runs the other side's jobs in the gaps.
+    """
+
+    def engagement_side():
+        scaled, norms = scaled_engagement(spark, folder, job, keep=(KEY, "session_count"), clean=clean)
+        return scaled, norms, _fit_table(scaled, ENG_SCALED, ENGAGEMENT_FEATURES, 3, None, KEY)
+
+    def experience_side():
+        scaled, norms = scaled_experience(spark, folder, job, clean=clean)
+        return scaled, norms, _fit_table(scaled, EXP_SCALED, EXPERIENCE_FEATURES, 3, None, "session_id")
+
+    output_dir(spark, folder, job)  # settles the shared folder before both sides use it
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        eng_side, exp_side = pool.submit(engagement_side), pool.submit(experience_side)
+        eng_scaled, eng_norms, eng_fit = eng_side.result()
+        exp_scaled, exp_norms, exp_fit = exp_side.result()
     eng_named = _rename_features(eng_fit, ENGAGEMENT_FEATURES)
     exp_named = _rename_features(exp_fit, EXPERIENCE_FEATURES)
     models = model_rows(spark, "engagement", version, eng_named, eng_norms).unionByName(
