@@ -23,20 +23,33 @@ def nan_to_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: missing_as_null(c) for c in columns})
 
 
-def sorted_present(columns: Iterable[str]) -> Column:
-    """Ascending array of a row's non-null values among ``columns``."""
-    return F.array_sort(F.filter(F.array(*[F.col(c) for c in columns]), lambda x: x.isNotNull()))
+def sorted_with_nulls_first(columns: Iterable[str]) -> Column:
+    """Ascending array of a row's values among ``columns``, NULLs first.
+
+    ``sort_array`` stays inside generated code, unlike a lambda filter.
+    """
+    return F.sort_array(F.array(*[F.col(c) for c in columns]), asc=True)
+
+
+def present_count(columns: Iterable[str]) -> Column:
+    """Number of non-null values among ``columns`` in the row."""
+    total = None
+    for c in columns:
+        term = F.col(c).isNotNull().cast("int")
+        total = term if total is None else total + term
+    return total
 
 
-def median_of_sorted(sorted_values: Column) -> Column:
-    """Median of an ascending array; the mean of the two middle values for an even count.
+def median_of_sorted(sorted_values: Column, present: Column, width: int) -> Column:
+    """Median of the present values of an ascending array with its NULLs first.
 
-    NULL for an empty array.
+    ``present`` values sit at the end of the ``width``-long array; the median
+    is the mean of the two middle ones for an even count, NULL for none.
     """
-    n = F.size(sorted_values)
-    low = F.get(sorted_values, F.floor((n - 1) / 2).cast("int"))
-    high = F.get(sorted_values, F.floor(n / 2).cast("int"))
-    return F.when(n > 0, (low + high) / 2.0)
+    first = F.lit(width) - present
+    low = F.get(sorted_values, first + F.floor((present - 1) / 2).cast("int"))
+    high = F.get(sorted_values, first + F.floor(present / 2).cast("int"))
+    return F.when(present > 0, (low + high) / 2.0)
 
 
 def sum_of(left: str, right: str) -> Column:

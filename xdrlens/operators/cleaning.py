@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.functions.measures import median_of_sorted, nan_to_null, sorted_present
+from xdrlens.functions.measures import median_of_sorted, nan_to_null, present_count, sorted_with_nulls_first
 from xdrlens.schema import MEASURES
 
 _SORTED = "__xdr_sorted_measures"
+_PRESENT = "__xdr_present_measures"
 _MEDIAN = "__xdr_row_median"
 
 
@@ -31,10 +32,10 @@ def impute_row_median(df: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     is added or dropped, so the step runs as one projection without a shuffle.
     """
     out = nan_to_null(df, measures)
-    out = out.withColumn(_SORTED, sorted_present(measures))
-    out = out.withColumn(_MEDIAN, median_of_sorted(F.col(_SORTED)))
+    out = out.withColumns({_SORTED: sorted_with_nulls_first(measures), _PRESENT: present_count(measures)})
+    out = out.withColumn(_MEDIAN, median_of_sorted(F.col(_SORTED), F.col(_PRESENT), len(measures)))
     out = out.withColumns({m: F.coalesce(F.col(m), F.col(_MEDIAN)) for m in measures})
-    return out.drop(_SORTED, _MEDIAN)
+    return out.drop(_SORTED, _PRESENT, _MEDIAN)
 
 
 def column_means(df: DataFrame, measures: Sequence[str] = MEASURES) -> dict[str, float | None]:
