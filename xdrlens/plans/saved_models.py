@@ -19,6 +19,7 @@ from xdrlens.operators.features import engagement_features as engagement_of
 from xdrlens.operators.features import experience_columns
 from xdrlens.operators.joins import hot_keys, split_hot_join
 from xdrlens.operators.scoring import label_by_version, least_centre_table, least_of
+from xdrlens.plans.outputs import stage
 from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES
 from xdrlens.sources.models import load_model, reorder
@@ -145,15 +146,22 @@ def dedupe_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_sessions_with_saved_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Satisfaction per session from the three saved models of one version, without refitting."""
-    return _labelled_sessions(spark, folder, version).select(
+    return _labelled_sessions(spark, folder, version, "score_sessions_with_saved_models").select(
         "session_id", KEY, "engagement_score", "experience_score", "satisfaction"
     )
 
 
-def _labelled_sessions(spark: SparkSession, folder: str, version: str) -> DataFrame:
-    """Sessions with a key, both saved-model scores, the satisfaction label and the handset maker."""
+def _labelled_sessions(spark: SparkSession, folder: str, version: str, job: str) -> DataFrame:
+    """Sessions with a key, both saved-model scores, the satisfaction label and the handset maker.
+
+    The per-subscriber engagement scores are written once to the job's folder:
+    the size check, the hot-key scan and the join then read that small table
+    instead of aggregating all sessions three times.
+    """
     centres_table = read_model_centres(spark, folder)
-    eng = engagement_scores(spark, folder, version).select(KEY, "engagement_score", "session_count")
+    eng = stage(
+        engagement_scores(spark, folder, version).select(KEY, "engagement_score", "session_count"), folder, job, "engagement_scores"
+    )
     exp = experience_scores(spark, folder, version).where(F.col(KEY).isNotNull()).select(
         "session_id", KEY, "handset_manufacturer", "experience_score"
     )
@@ -178,7 +186,7 @@ def subscriber_satisfaction_share(spark: SparkSession, folder: str, version: str
     subscriber hides how mixed their experience is.  Sessions whose scores
     are incomplete carry no label and are left out of the share.
     """
-    scored = score_sessions_with_saved_models(spark, folder, version)
+    scored = _labelled_sessions(spark, folder, version, "subscriber_satisfaction_share")
     labelled = scored.where(F.col("satisfaction").isNotNull())
     out = labelled.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("labelled_sessions"),
@@ -191,7 +199,7 @@ def subscriber_satisfaction_share(spark: SparkSession, folder: str, version: str
 
 def handset_satisfaction_summary(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Per handset maker: labelled sessions, the satisfied share and mean scores, from the saved models."""
-    labelled = _labelled_sessions(spark, folder, version).where(F.col("satisfaction").isNotNull())
+    labelled = _labelled_sessions(spark, folder, version, "handset_satisfaction_summary").where(F.col("satisfaction").isNotNull())
     return labelled.groupBy("handset_manufacturer").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct(KEY).alias("subscribers"),

@@ -74,9 +74,9 @@ def load_model(centres: DataFrame, name: str, version: str) -> tuple[list[int],
     rows = (
         centres.where((F.col("model_name") == name) & (F.col("version") == version))
         .select("cluster", "feature_names", "centre", "norms")
-        .orderBy("cluster")
         .collect()
     )
+    rows = sorted(rows, key=lambda r: r["cluster"])
     if not rows:
         raise ValueError(f"no saved model {name!r} version {version!r}")
     return (

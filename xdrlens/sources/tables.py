@@ -51,8 +51,12 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_model_centres(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved cluster models, one row per centre."""
-    return read_table(spark, folder, MODEL_CENTRES)
+    """Saved cluster models, one row per centre.
+
+    A model has a few rows per version, so the table is read as stored:
+    spreading it over all cores would only add a shuffle to every lookup.
+    """
+    return spark.read.parquet(table_path(folder, MODEL_CENTRES))
 
 
 def read_score_requests(spark: SparkSession, folder: str) -> DataFrame:
