@@ -7,6 +7,8 @@ experience) write it to their output folder and return it read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,9 +108,15 @@ def normalize_experience(spark: SparkSession, folder: str) -> DataFrame:
 def rank_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """1-based rank of every subscriber by duration, traffic and session count, heaviest first."""
     eng = engagement_features(spark, folder)
-    ranks = {}
-    for metric, name in (("dur_ms", "duration_rank"), ("total_traffic", "traffic_rank"), ("session_count", "frequency_rank")):
-        ranks[name] = global_position(eng.select(KEY, metric), [F.desc(metric), F.asc(KEY)], name, start=1).select(KEY, name)
+
+    def rank_by(metric: str, name: str) -> DataFrame:
+        return global_position(eng.select(KEY, metric), [F.desc(metric), F.asc(KEY)], name, start=1).select(KEY, name)
+
+    # The three numberings are independent chains of small jobs; run them side by side.
+    metrics = (("dur_ms", "duration_rank"), ("total_traffic", "traffic_rank"), ("session_count", "frequency_rank"))
+    with ThreadPoolExecutor(max_workers=len(metrics)) as pool:
+        futures = {name: pool.submit(rank_by, metric, name) for metric, name in metrics}
+        ranks = {name: f.result() for name, f in futures.items()}
     out = ranks["duration_rank"].join(ranks["traffic_rank"], KEY).join(ranks["frequency_rank"], KEY)
     return out.select(KEY, "duration_rank", "traffic_rank", "frequency_rank")
 
