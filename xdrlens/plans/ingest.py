@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -17,16 +19,14 @@ def _load_and_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, D
     """Stage valid lines and quarantine the rest from one classified pass."""
     classified = classified_lines(read_export_lines(spark, folder))
     classified_stored = stage(classified, folder, "load_sessions", "classified")
-    staged = stage(bind_columns(classified_stored), folder, "load_sessions", "staged_sessions")
-    quarantine = stage(
-        classified_stored.where(F.col("status").isin("field_count", "bad_number")).select(
-            "file_name", "line_no", "line", F.col("status").alias("reason")
-        ),
-        folder,
-        "load_sessions",
-        "quarantine",
+    bad = classified_stored.where(F.col("status").isin("field_count", "bad_number")).select(
+        "file_name", "line_no", "line", F.col("status").alias("reason")
     )
-    return staged, quarantine
+    # Both outputs read the stored classification and nothing else; write them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        staged = pool.submit(stage, bind_columns(classified_stored), folder, "load_sessions", "staged_sessions")
+        quarantine = pool.submit(stage, bad, folder, "load_sessions", "quarantine")
+        return staged.result(), quarantine.result()
 
 
 def load_sessions(spark: SparkSession, folder: str) -> DataFrame:
