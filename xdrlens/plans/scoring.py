@@ -206,8 +206,14 @@ def segment_satisfaction(spark: SparkSession, folder: str, version: str = DEFAUL
 
 
 def _end_to_end(spark: SparkSession, folder: str, job: str, version: str) -> DataFrame:
-    staged = stage(read_sessions(spark, folder).select(*SESSION_COLUMNS), folder, job, "staged")
-    clean = stage(impute_row_median(staged), folder, job, "clean")
+    raw = read_sessions(spark, folder).select(*SESSION_COLUMNS)
+    output_dir(spark, folder, job)  # settles the shared folder before both writes use it
+    # The staged copy and the filled table both come straight from the source scan.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        staged = pool.submit(stage, raw, folder, job, "staged")
+        filled = pool.submit(stage, impute_row_median(raw), folder, job, "clean")
+        staged.result()
+        clean = filled.result()
     scored, *_ = _score_stage(spark, folder, job, version, clean=clean)
     pairs = scored.select(KEY, "session_id", "engagement_score", "experience_score")
     fit = fit_kmeans(pairs, SATISFACTION_FEATURES, 2, id_col="session_id").ordered()
