@@ -14,6 +14,7 @@ labelled texts the lexicon alone votes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xdrlens.llm.language import held_out
-from xdrlens.llm.tables import read_documents
+from xdrlens.llm.tables import read_documents, stored
 from xdrlens.sources.tables import table_path
 
 INSULTS = ("idiot", "moron", "stupid", "scum", "trash", "loser", "worthless", "pathetic", "disgusting", "clown", "bastard", "imbecile", "vermin", "subhuman")
@@ -38,17 +39,25 @@ def stems(text: str | None) -> set[str]:
     return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
 
 
-def mine_voters(labelled: DataFrame, limit: int = MINED, min_texts: int = 4) -> list[str]:
-    """The ``limit`` most telling word beginnings in rows (text, toxic), found almost only in toxic texts."""
+def mine_voters(labelled: DataFrame, limit: int = MINED, min_texts: int = 3, min_share: float = 0.01) -> list[str]:
+    """The ``limit`` most telling word beginnings in rows (text, toxic), found almost only in toxic texts.
+
+    A beginning must stand in ``min_texts`` toxic texts and in ``min_share`` of them.  Texts whose
+    smallest hash of a beginning agrees are mostly copies of one another and count once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = list(stems(text))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([toxic] * len(found), pa.int32())], ["stem", "toxic"])
-
-    counts = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "stem string, toxic int").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
-    telling = counts.where((F.col("toxic") >= min_texts) & (F.col("toxic") >= 0.95 * F.col("all")))
+                least = min((zlib.crc32(s.encode("utf-8", "replace")) for s in found), default=0)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([least] * len(found), pa.int64()), pa.array([toxic] * len(found), pa.int32())], ["stem", "origin", "toxic"])
+
+    texts = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, "stem string, origin bigint, toxic int").distinct()
+    texts = stored(texts)
+    toxic_texts = texts.where("toxic = 1").agg(F.count_distinct("origin")).first()[0]
+    counts = texts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
+    telling = counts.where((F.col("toxic") >= max(min_texts, min_share * toxic_texts)) & (F.col("toxic") >= 0.95 * F.col("all")))
     return [r.stem for r in telling.orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(limit).collect()]
 
 
