@@ -47,6 +47,18 @@ def sketch_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndar
     total = rows << log_cells
     block_cells = min(BLOCK_CELLS, 1 << log_cells)
 
+    def pack(own: np.ndarray) -> bytes:
+        """A block's counts; with bits, what was seen at all and what was seen again."""
+        return zlib.compress(np.concatenate([np.packbits(own > 0), np.packbits(own > 1)]) if bits else own, 1)
+
+    def add(held: np.ndarray, own: np.ndarray) -> None:
+        if bits:
+            seen, again = held.reshape(2, -1), own.reshape(2, -1)
+            seen[1] |= again[1] | (seen[0] & again[0])
+            seen[0] |= again[0]
+        else:
+            held += np.minimum(own, 255 - held)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(total, np.uint8)
         for batch in batches:
@@ -56,17 +68,16 @@ def sketch_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndar
                     cells[at] = np.minimum(cells[at] + times, 255)
         for block, own in enumerate(cells.reshape(-1, block_cells)):
             if own.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(own, 1)], pa.binary())], ["block", "cells"])
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([pack(own)], pa.binary())], ["block", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 own = np.frombuffer(zlib.decompress(packed), np.uint8)
-                held = sums.setdefault(block, np.zeros(block_cells, np.uint8))
-                held += np.minimum(own, 255 - held)
+                add(sums.setdefault(block, np.zeros(len(own), np.uint8)), own)
         for block, held in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(np.packbits(held > 1) if bits else held).tobytes()], pa.binary())], ["block", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(held.reshape(2, -1)[1] if bits else held).tobytes()], pa.binary())], ["block", "cells"])
 
     schema = "block int, cells binary"
     merged = np.zeros(total // 8 if bits else total, np.uint8)
