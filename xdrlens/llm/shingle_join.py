@@ -186,8 +186,11 @@ def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) ->
 
     known = stored(placed.join(joined, F.col("id") == F.col("node"), "left").select("id", "n", "group", F.when(F.col("parts").isNull(), 0).otherwise(part(1)).alias("part"), F.coalesce("component", "id").alias("joined")))
     held = rare.join(known, "id")
-    matrix = held.select("token", "group", "part", F.col("joined").alias("other")).distinct()
-    wanted = held.select("token", "id", "n", "joined").join(matrix, "token").where("joined != other").select("id", "n", "joined", "group", "part").distinct()
+    matrix = held.groupBy("token", "group", "part").agg(F.min("joined").alias("low"), F.max("joined").alias("high"))
+    own = held.select("token", "id", "n", "joined", F.col("group").alias("own_group"), F.col("part").alias("own_part"))
+    elsewhere = (F.col("group") != F.col("own_group")) | (F.col("part") != F.col("own_part"))
+    open_ = elsewhere & ((F.col("low") != F.col("joined")) | (F.col("high") != F.col("joined")))
+    wanted = own.join(matrix, "token").where(open_).select("id", "n", "joined", "group", "part").distinct()
     wanted = stored(wanted)
     slices = wanted.groupBy("group", "part").agg(F.sum("n").alias("total")).select("group", "part", _parts("total", 8 * part_tokens).alias("slices"))
     queries = wanted.join(slices, ["group", "part"]).withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")))
