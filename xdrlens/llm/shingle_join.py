@@ -5,6 +5,7 @@ documents link when their sets' intersection is at least a share of their union.
 
 1. A count-min sketch over all shingles bounds how many of a document's shingles
    occur elsewhere.  Where too few do, no link is possible, and the set is dropped.
+   A second sketch, over the sets left, repeats this more sharply.
    Equal sets are joined into one, named by the smallest id.
 2. Documents are partitioned into groups of similar ones: those that share a rare
    shingle.  Large groups are split into parts of bounded size, twice by different
@@ -94,14 +95,26 @@ def candidate_sets(docs: DataFrame, size: int, percent: int, log_cells: int) ->
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest binary, tokens binary")
 
 
+def _set_tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return _joined(_read_set(packed) for packed in batch.column(0).to_pylist())
+
+
+def still_possible(sets: DataFrame, percent: int, log_cells: int) -> DataFrame:
+    """Rows (doc_id, digest, tokens) that can link to another of these rows, by a sketch over their shingles alone."""
+    seen = sets.sparkSession.sparkContext.broadcast(sketch_keys(sets.select("tokens"), _set_tokens, log_cells))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (_read_set(packed) for packed in batch.column(2).to_pylist())
+            yield batch.filter(pa.array([np.count_nonzero(seen.value.read(own)) >= least_overlap(len(own), percent) for own in found], pa.bool_()))
+
+    return sets.mapInArrow(run, sets.schema)
+
+
 def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (id, token): each set's rarest shingles, as many as make sure that linked sets have one in common."""
 
-    def tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for packed in batch.column(0).to_pylist():
-            yield _read_set(packed)
-
-    order = sets.sparkSession.sparkContext.broadcast(sketch_keys(sets.select("tokens"), lambda b: _joined(tokens(b)), ORDER_LOG_CELLS, bits=False))
+    order = sets.sparkSession.sparkContext.broadcast(sketch_keys(sets.select("tokens"), _set_tokens, ORDER_LOG_CELLS, bits=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +221,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, log_cells: i
     Documents link when ``percent`` of the union of their shingles of ``size`` words is shared.
     """
     listed = stored(candidate_sets(docs, size, percent, log_cells))
-    sets = listed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "doc_id").alias("tokens"))
+    likely = still_possible(listed.where("digest is not null").select("doc_id", "digest", "tokens"), percent, log_cells)
+    sets = likely.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "doc_id").alias("tokens"))
     sets = stored(sets.withColumn("n", F.length("tokens") / 8))
     joined = link_sets(sets.select("id", "n", "tokens"), percent, part_tokens)
     moved = sets.join(joined, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component"))
