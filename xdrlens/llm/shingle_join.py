@@ -92,7 +92,9 @@ def candidate_sets(docs: DataFrame, size: int, percent: int, log_cells: int) ->
                     sets.append(own.tobytes() if open_ else None)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(sets, pa.binary())], ["doc_id", "n_shingles", "digest", "tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest binary, tokens binary")
+    listed = stored(docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles bigint, digest binary, tokens binary"))
+    seen.destroy()
+    return listed
 
 
 def _set_tokens(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -129,7 +131,9 @@ def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(chosen).view(np.int64))], ["id", "token"])
 
-    return sets.select("id", "tokens").mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, token bigint")
+    rare = stored(sets.select("id", "tokens").mapInArrow(run, f"id {sets.schema['id'].dataType.simpleString()}, token bigint"))
+    order.destroy()
+    return rare
 
 
 def _joined(arrays: Iterator[np.ndarray], most: int = 1 << 20) -> Iterator[np.ndarray]:
@@ -183,7 +187,7 @@ def _parts(total: str, most: int) -> Column:
 
 def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Components of distinct sets (id, n, tokens): rows (node, component) for sets with a link."""
-    rare = stored(rare_tokens(sets, percent))
+    rare = rare_tokens(sets, percent)
     smallest = rare.groupBy("token").agg(F.min("id").alias("group"))
     grouped = rare.join(smallest, "token").groupBy("id").agg(F.min("group").alias("group"))
     sized = stored(grouped.join(sets.select("id", "n"), "id"))
@@ -220,7 +224,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, log_cells: i
 
     Documents link when ``percent`` of the union of their shingles of ``size`` words is shared.
     """
-    listed = stored(candidate_sets(docs, size, percent, log_cells))
+    listed = candidate_sets(docs, size, percent, log_cells)
     likely = still_possible(listed.where("digest is not null").select("doc_id", "digest", "tokens"), percent, log_cells)
     sets = likely.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "doc_id").alias("tokens"))
     sets = stored(sets.withColumn("n", F.length("tokens") / 8))

@@ -136,7 +136,7 @@ def fit_toxicity(labelled: DataFrame, lexicon: tuple[str, ...] = INSULTS, max_te
     total, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     toxic = int(toxic or 0)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.where(place * F.when(F.col("toxic") == 1, F.lit(toxic)).otherwise(F.lit(total - toxic)) < max_texts)
+    sample = stored(labelled.where(place * F.when(F.col("toxic") == 1, F.lit(toxic)).otherwise(F.lit(total - toxic)) < max_texts))
     names = list(dict.fromkeys([*lexicon, *mine_voters(sample)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +172,7 @@ def score_toxicity(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Data
 def fit_from_tables(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[list[str], np.ndarray]:
     """Fit on the labelled documents outside the held-out fifth."""
     labels = spark.read.parquet(table_path(folder, "labels")).where(F.col("toxic").isNotNull() & ~held_out("doc_id", 5, 0)).select("doc_id", "toxic")
-    return fit_toxicity(docs.where(~held_out("doc_id", 5, 0)).select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(labels.join(docs.select("doc_id", "text"), "doc_id"))  # ids from the labels, so the sample is drawn before texts move
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
