@@ -106,6 +106,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400) -> KernelModel |
 
 def predict_languages(docs: DataFrame, model: KernelModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to rows with a text column, which is dropped."""
+    docs = docs.drop("lang_pred", "score")
     others = [c for c in docs.columns if c != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

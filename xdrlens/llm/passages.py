@@ -112,8 +112,9 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, log_cells: int = SKETCH_
 def remove_repeats(docs: DataFrame, window: int = WINDOW, log_cells: int = SKETCH_LOG_CELLS) -> DataFrame:
     """Cut passages out of ``text`` that an earlier document holds; add ``n_words`` and ``n_removed``.
 
-    The words left are joined by single spaces.  Other columns stay as they are.
+    The words left are joined by single spaces.  Columns of these names are replaced; others stay.
     """
+    docs = docs.drop("n_words", "n_removed")
     repeats = find_repeats(docs, window, log_cells).select(F.col("doc_id").alias("__id"), F.col("key").alias("__key"), F.col("starts").alias("__starts"), F.col("counts").alias("__counts"))
     key = row_key("doc_id", "text")
     joined = docs.join(repeats, docs["doc_id"].eqNullSafe(F.col("__id")) & (key == F.col("__key")), "left")

@@ -155,8 +155,9 @@ def fit_toxicity(labelled: DataFrame, lexicon: tuple[str, ...] = INSULTS, max_te
 
 
 def score_toxicity(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Add ``score`` (0 to 1) to rows with a text column; other columns stay."""
+    """Add ``score`` (0 to 1), or replace it, in rows with a text column; other columns stay."""
     names, weights = model
+    docs = docs.drop("score")
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
