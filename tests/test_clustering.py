@@ -147,3 +147,9 @@ def test_saving_a_version_keeps_the_others(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     assert stored == {("001", 0): [0.0, 1.0], ("001", 1): [2.0, 3.0], ("002", 0): [5.0, 5.0], ("002", 1): [6.0, 6.0]}
+
+
+def test_too_few_distinct_points_are_an_error(spark):
+    rows = spark.createDataFrame([(1.0, 2.0)] * 5 + [(3.0, 4.0)] * 5, "a double, b double")
+    with pytest.raises(ValueError, match="distinct"):
+        fit_kmeans(rows, ["a", "b"], 3, signs=[1, 1])

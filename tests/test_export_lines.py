@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from xdrlens.functions.csv_fields import split_values
 from xdrlens.schema import EXPORT_COLUMNS, HEADER_NAMES, MEASURES
 from xdrlens.sources.export_lines import load_sessions, load_summary, quarantine_lines
 
@@ -115,3 +116,10 @@ def test_real_tables_account_for_every_line(spark, sf01):
     total = lines.count()
     summary = load_summary(lines).agg(F.sum("loaded"), F.sum("quarantined"), F.sum("blank"), F.count("*")).first()
     assert summary[0] + summary[1] + summary[2] + summary[3] == total
+
+
+def test_long_unclosed_and_oddly_quoted_fields(spark):
+    lines = ['a,"' + "x" * 100_000 + '",b', '"x ""y"", z', '"b"c,d', '"",e', 'f,"g, ""h"""']
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in rows.orderBy("i").select(split_values(rows.line)).collect()]
+    assert got == [next(csv.reader([line])) for line in lines]

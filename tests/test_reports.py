@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from xdrlens.operators.quality import parse_session_time
+from xdrlens.operators.scoring import centre_drift
 from xdrlens.plans import ingest, saved_models, sessions
 from xdrlens.schema import MEASURES
 
@@ -121,6 +123,9 @@ def test_sessions_scored_with_saved_models(spark, sf01):
 def test_satisfaction_shares_add_up(spark, sf01):
     scored = saved_models.score_sessions_with_saved_models(spark, sf01).toPandas().dropna(subset=["satisfaction"])
     share = saved_models.subscriber_satisfaction_share(spark, sf01).toPandas().set_index("msisdn")
+    models = pd.read_parquet(f"{sf01}/model_centres.parquet").query("model_name == 'satisfaction' and version == '001'")
+    satisfied = models["cluster"].iloc[int(models["centre"].map(sum).argmax())]
+    scored["satisfaction"] = (scored["satisfaction"] == satisfied).astype(int)
     want = scored.groupby("msisdn")["satisfaction"].agg(["count", "sum"])
     assert len(share) == len(want)
     for msisdn, r in want.iterrows():
@@ -128,3 +133,28 @@ def test_satisfaction_shares_add_up(spark, sf01):
         assert share.loc[msisdn, "satisfied_sessions"] == r["sum"]
     makers = saved_models.handset_satisfaction_summary(spark, sf01).toPandas()
     assert makers["sessions"].sum() == len(scored)
+
+
+def test_late_records_count_once_in_either_total(spark, sf01):
+    impact = sessions.late_record_impact(spark, sf01).toPandas().set_index("msisdn")
+    want = sessions.engagement_features(spark, sf01).toPandas().set_index("msisdn").loc[impact.index]
+    assert np.allclose(impact["dur_ms"], want["dur_ms"]) and (impact["session_count"] == want["session_count"]).all()
+    in_time = impact[impact.late_sessions == 0]
+    assert 0 < len(in_time) < len(impact)
+    assert (in_time["dur_ms"] == in_time["dur_ms_on_time"]).all() and (impact["dur_ms_on_time"] <= impact["dur_ms"]).all()
+
+
+def test_session_times_ignore_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 02:30 on this day does not exist in New York
+        rows = spark.createDataFrame([("3/8/2026 02:30",), ("2026-03-08 02:30:00",), ("soon",), (None,)], "t string")
+        assert [r[0] for r in rows.select(parse_session_time(rows.t).cast("string")).collect()] == ["2026-03-08 02:30:00"] * 2 + [None] * 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_centre_drift_compares_on_the_earlier_scale(spark):
+    rows = [("m", "1", 4, ["a", "b"], [1.0, 0.0], [2.0, 1.0], 1), ("m", "2", 9, ["b", "a"], [0.0, 1.0], [1.0, 4.0], 2), ("m", "2", 8, ["b", "a"], [5.0, 1.0], [1.0, 4.0], 2)]
+    centres = spark.createDataFrame(rows, "model_name string, version string, cluster int, feature_names array<string>, centre array<double>, norms array<double>, trained_at int")
+    assert sorted(map(tuple, centre_drift(centres).collect())) == [("m", "1", "2", 0, 4, 9, 1.0), ("m", "1", "2", 1, None, 8, None)]

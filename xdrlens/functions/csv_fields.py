@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = ',("(?:[^"]|"")*"[^,]*|"(?:[^"]|"")*$|[^,"][^,]*|)'
+# Possessive repeats neither backtrack nor use stack space for long fields.
+QUOTED_PATTERN = '"(?:[^"]|"")*+'
+FIELD_PATTERN = f',({QUOTED_PATTERN}"[^,]*|{QUOTED_PATTERN}$|[^,"][^,]*|)'
 
 # Text that stands for a missing measure in the export files.
 MISSING_TOKENS = ["", "NA", "NaN", "null"]
@@ -29,9 +31,9 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Field value: enclosing quotes removed and doubled quotes made single."""
-    inner = F.regexp_replace(field, r'^"|"$', "")
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """Field value: enclosing quotes removed, doubled quotes made single, text after the closing quote kept."""
+    inner = F.replace(F.regexp_extract(field, f"^({QUOTED_PATTERN})", 1).substr(F.lit(2), F.length(field)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_replace(field, f'^{QUOTED_PATTERN}"?', ""))).otherwise(field)
 
 
 def split_values(line: Column) -> Column:

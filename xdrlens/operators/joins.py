@@ -1,8 +1,7 @@
-"""Join helpers that broadcast only a side of checked size and split hot keys.
+"""A join that splits hot keys.
 
-Both helpers look at a small aggregate before choosing the plan: the row
-count of the small side, or the heaviest keys of a key-count table.  Neither
-collects more than a bounded number of rows to the driver.
+The heaviest keys come from a key-count table; their number is bounded by the
+share of rows that makes a key hot.
 """
 
 from __future__ import annotations
@@ -12,29 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is copied to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast when it has at most ``max_rows`` rows.
-
-    Otherwise the plan is an ordinary shuffle join, which adaptive execution
-    may still turn into a broadcast or split on skew.
-    """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and small.limit(max_rows + 1).count() <= max_rows:
-        small = F.broadcast(small)
-    return large.join(small, on, how)
+SALTS = 64
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, total: int, share: float = 0.001) -> list:
-    """Keys that hold more than ``share`` of all ``total`` rows.
-
-    At most ``1 / share`` keys can pass, so the list has a proven bound.
-    """
+    """Keys that hold more than ``share`` of all ``total`` rows: fewer than ``1 / share``."""
     threshold = max(1, int(total * share))
-    rows = counts.where(F.col(count_col) > threshold).select(key).limit(int(1 / share) + 1).collect()
-    return [r[0] for r in rows]
+    return [r[0] for r in counts.where(F.col(count_col) > threshold).select(key).collect()]
 
 
 def split_hot_join(
@@ -44,15 +27,14 @@ def split_hot_join(
     hot: Sequence,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a large table to a one-row-per-key lookup table, sending hot keys by broadcast.
+    """Join a large table to a one-row-per-key lookup table, spreading hot keys over many tasks.
 
-    Rows of the few hot keys (a bounded list) are joined to their broadcast
-    lookup rows without a shuffle; all other rows take a shuffle join, whose
-    partitions are then free of the hot keys.  The union is the full join.
+    Both sides are read once.  A hot key's rows are dealt out over SALTS partitions by
+    their content, and its lookup row is repeated for each; other keys join as usual.
     """
     if not hot:
         return large.join(lookup, key, how)
     is_hot = F.col(key).isin(list(hot))
-    hot_part = large.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    cold_part = large.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*large.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return large.withColumn("__salt", salt).join(lookup.withColumn("__salt", F.explode(salts)), [key, "__salt"], how).drop("__salt")

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.schema import MEASURES
+from xdrlens.operators.features import drop_null_keys, engagement_aggregates, sum_or_zero, total_traffic
+from xdrlens.schema import KEY, MEASURES
 
 # The two written forms of session start and end times.
-TIME_FORMATS = ["M/d/yyyy HH:mm", "yyyy-MM-dd HH:mm:ss"]
+SLASHED_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _present(c: str) -> Column:
@@ -76,8 +78,9 @@ def approx_measure_quantiles(sessions: DataFrame, accuracy: int = 10000) -> Data
 
 
 def parse_session_time(text: Column) -> Column:
-    """Session time text in either written form, NULL when unreadable."""
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in TIME_FORMATS]).cast("timestamp_ntz")
+    """Session time text in either written form, NULL when unreadable; no time zone takes part."""
+    iso = F.regexp_replace(text, SLASHED_TIME, "$3-$1-$2 $4:$5:00")
+    return F.when(text.rlike(SLASHED_TIME) | text.rlike(ISO_TIME), iso).try_cast("timestamp_ntz")
 
 
 def late_records_report(sessions: DataFrame, late_minutes: int = 60) -> DataFrame:
@@ -91,3 +94,21 @@ def late_records_report(sessions: DataFrame, late_minutes: int = 60) -> DataFram
         F.count(F.when(end.isNull(), 1)).alias("unreadable"),
         F.max(F.when(late, delay_us / F.lit(3_600_000_000.0))).alias("max_delay_hours"),
     )
+
+
+def late_record_impact(clean: DataFrame, late_hours: int = 24) -> DataFrame:
+    """Engagement totals per subscriber, over all sessions and over those that landed in time.
+
+    ``clean`` has filled measures.  A session is late when it landed more than ``late_hours``
+    after its end; one without a readable end is not.
+    """
+    delay_us = F.timestamp_diff("MICROSECOND", parse_session_time(F.col("end_time")), F.col("delivered_at"))
+    late = F.coalesce(delay_us > F.lit(late_hours * 3_600_000_000), F.lit(False))
+    traffic, on_time = total_traffic(), lambda value: F.when(~F.col("__late"), value)
+    return drop_null_keys(clean).withColumn("__late", late).groupBy(KEY).agg(
+        *engagement_aggregates(),
+        sum_or_zero(on_time(F.col("dur_ms"))).alias("dur_ms_on_time"),
+        sum_or_zero(on_time(traffic)).alias("total_traffic_on_time"),
+        F.count(on_time(F.col("dur_ms"))).alias("session_count_on_time"),
+        F.count_if("__late").alias("late_sessions"),
+    )

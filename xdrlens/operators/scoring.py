@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xdrlens.functions.distance import all_present, distance_to, nearest_in_array, nearest_of
 from xdrlens.functions.measures import missing_as_null
-from xdrlens.operators.joins import join_small
 from xdrlens.schema import signs_for
 
 
@@ -69,7 +68,7 @@ def label_by_version(
     """
     models = models_by_version(centres, model_name, features).withColumnRenamed("version", "__version")
     point = [missing_as_null(f) for f in features]
-    joined = join_small(requests, models, requests[version_col] == models["__version"], "left")
+    joined = requests.join(models, requests[version_col] == models["__version"], "left")
     ok = F.lit(True)
     for p in point:
         ok = ok & p.isNotNull()
@@ -84,12 +83,7 @@ def least_centre_table(centres: DataFrame) -> DataFrame:
     count negative.  Ties: lowest coordinates in feature order, then lowest
     cluster.  A small grouped aggregate over the model table.
     """
-    negative = F.array(*[F.lit(n) for n in _negative_names()])
-    signed = F.aggregate(
-        F.arrays_zip(F.col("feature_names").alias("n"), F.col("centre").alias("v")),
-        F.lit(0.0),
-        lambda acc, x: acc + F.when(F.array_contains(negative, x["n"]), -x["v"]).otherwise(x["v"]),
-    )
+    signed = _signed_sum()
     ranked = centres.select(
         "model_name",
         "version",
@@ -106,6 +100,42 @@ def least_centre_table(centres: DataFrame) -> DataFrame:
     )
 
 
+def _signed_sum() -> Column:
+    negative = F.array(*[F.lit(n) for n in _negative_names()])
+    return F.aggregate(
+        F.arrays_zip(F.col("feature_names").alias("n"), F.col("centre").alias("v")),
+        F.lit(0.0),
+        lambda acc, x: acc + F.when(F.array_contains(negative, x["n"]), -x["v"]).otherwise(x["v"]),
+    )
+
+
+def centre_drift(centres: DataFrame) -> DataFrame:
+    """Per model, pair of successive versions and level: the distance between the two centres.
+
+    Centres of a version are ordered by signed coordinate sum.  They are stored in units of
+    their own version's norms, so the later one is first put on the earlier one's scale.
+    """
+    version = centres.groupBy("model_name", "version").agg(F.max("trained_at").alias("at"))
+    by_age = Window.partitionBy("model_name").orderBy("at", "version")
+    pairs = version.select("model_name", F.lag("version").over(by_age).alias("from_version"), F.col("version").alias("to_version")).where("from_version is not null")
+    order = Window.partitionBy("model_name", "version").orderBy(_signed_sum(), "centre", "cluster")
+    norms = F.coalesce("norms", F.transform("centre", lambda v: F.lit(1.0)))
+    usable = F.transform(norms, lambda v: F.coalesce(F.nullif(v, F.lit(0.0)), F.lit(1.0)))
+    point = F.array_sort(F.arrays_zip(F.col("feature_names").alias("n"), F.col("centre").alias("v"), usable.alias("s")))
+    levels = centres.select("model_name", "version", (F.row_number().over(order) - 1).alias("level"), F.col("cluster").cast("int").alias("cluster"), point.alias("point"))
+    ends = [
+        pairs.join(levels, (pairs["model_name"] == levels["model_name"]) & (pairs[f"{end}_version"] == levels["version"])).select(
+            pairs["model_name"], "from_version", "to_version", "level", F.col("cluster").alias(f"{end}_cluster"), F.col("point").alias(f"{end}_point")
+        )
+        for end in ("from", "to")
+    ]
+    both = ends[0].join(ends[1], ["model_name", "from_version", "to_version", "level"], "full")
+    squares = F.zip_with("from_point", "to_point", lambda a, b: F.pow(b["v"] * b["s"] / a["s"] - a["v"], F.lit(2.0)))
+    names = lambda side: F.transform(side, lambda x: x["n"])
+    distance = F.when(names("from_point") == names("to_point"), F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)))
+    return both.select("model_name", "from_version", "to_version", "level", "from_cluster", "to_cluster", distance.alias("distance"))
+
+
 def _negative_names() -> list[str]:
     from xdrlens.schema import NEGATIVE_FEATURES
 

@@ -638,13 +638,16 @@ SELECT 'satisfaction', '001', cluster, ['engagement_score', 'experience_score'],
   [engagement_score_centre, experience_score_centre], NULL
 FROM sat_c"""
 
+_SATISFIED = """(SELECT cluster FROM model_centres WHERE model_name = 'satisfaction' AND version = '001'
+  ORDER BY list_sum(centre) DESC LIMIT 1)"""
+
 SUBSCRIBER_SATISFACTION_SHARE_SQL = f"""SELECT msisdn, count(*) AS labelled_sessions,
-  count(*) FILTER (WHERE satisfaction = 1) AS satisfied_sessions,
-  count(*) FILTER (WHERE satisfaction = 1) / count(*) AS satisfied_share
+  count(*) FILTER (WHERE satisfaction = {_SATISFIED}) AS satisfied_sessions,
+  count(*) FILTER (WHERE satisfaction = {_SATISFIED}) / count(*) AS satisfied_share
 FROM ({SESSION_SATISFACTION_SQL}) WHERE satisfaction IS NOT NULL GROUP BY msisdn"""
 
 HANDSET_SATISFACTION_SUMMARY_SQL = f"""SELECT x.handset_manufacturer, count(*) AS sessions, count(DISTINCT s.msisdn) AS subscribers,
-  avg(CAST(s.satisfaction AS DOUBLE)) AS satisfied_share,
+  avg(CAST(s.satisfaction = {_SATISFIED} AS DOUBLE)) AS satisfied_share,
   avg(s.engagement_score) AS avg_engagement_score, avg(s.experience_score) AS avg_experience_score
 FROM ({SESSION_SATISFACTION_SQL}) s JOIN xdr_sessions x USING (session_id)
 WHERE s.satisfaction IS NOT NULL GROUP BY x.handset_manufacturer"""

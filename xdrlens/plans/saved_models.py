@@ -3,8 +3,7 @@
 Saved models are read from a ``model_centres`` table.  For a fixed version
 the model's k rows are collected (a bounded, tiny read) and written into the
 plan as constants.  Where each row names its own version (score requests),
-the models are reshaped into one row per version and joined by a
-size-checked broadcast.
+the models are reshaped into one row per version and joined.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from xdrlens.operators.dedupe import keep_first
 from xdrlens.operators.features import engagement_features as engagement_of
 from xdrlens.operators.features import experience_columns
 from xdrlens.operators.joins import hot_keys, split_hot_join
-from xdrlens.operators.scoring import label_by_version, least_centre_table, least_of
+from xdrlens.operators.scoring import centre_drift, label_by_version, least_centre_table, least_of
 from xdrlens.plans.outputs import stage
 from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES
@@ -179,6 +178,12 @@ def _labelled_sessions(spark: SparkSession, folder: str, version: str, job: str)
     )
 
 
+def _satisfied_cluster(spark: SparkSession, folder: str, version: str) -> int:
+    """Stored id of the satisfied segment: the centre with the largest score sum."""
+    ids, _, centres, _ = load_model(read_model_centres(spark, folder), "satisfaction", version)
+    return max(zip(map(sum, centres), ids, strict=True))[1]
+
+
 def subscriber_satisfaction_share(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Per subscriber: labelled sessions, satisfied sessions and their share, from the saved models.
 
@@ -190,7 +195,7 @@ def subscriber_satisfaction_share(spark: SparkSession, folder: str, version: str
     labelled = scored.where(F.col("satisfaction").isNotNull())
     out = labelled.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("labelled_sessions"),
-        F.count(F.when(F.col("satisfaction") == 1, 1)).alias("satisfied_sessions"),
+        F.count_if(F.col("satisfaction") == _satisfied_cluster(spark, folder, version)).alias("satisfied_sessions"),
     )
     return out.select(
         KEY, "labelled_sessions", "satisfied_sessions", (F.col("satisfied_sessions") / F.col("labelled_sessions")).alias("satisfied_share")
@@ -203,8 +208,13 @@ def handset_satisfaction_summary(spark: SparkSession, folder: str, version: str
     return labelled.groupBy("handset_manufacturer").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.countDistinct(KEY).alias("subscribers"),
-        F.avg(F.col("satisfaction").cast("double")).alias("satisfied_share"),
+        F.avg((F.col("satisfaction") == _satisfied_cluster(spark, folder, version)).cast("double")).alias("satisfied_share"),
         F.avg("engagement_score").alias("avg_engagement_score"),
         F.avg("experience_score").alias("avg_experience_score"),
     )
 
+
+
+def score_drift_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each ordered centre of a model moved between successive saved versions."""
+    return centre_drift(read_model_centres(spark, folder))

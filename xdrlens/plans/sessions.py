@@ -213,3 +213,8 @@ def dedupe_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def engagement_features_deduped(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement totals per subscriber after removing re-sent copies."""
     return engagement_of(impute_row_median(dedupe_sessions(spark, folder)))
+
+
+def late_record_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement totals per subscriber with and without records that landed more than a day late."""
+    return quality.late_record_impact(clean_sessions_frame(spark, folder))

@@ -73,5 +73,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def job_folder(spark: SparkSession, source_dir: str, job: str) -> str:
     """Output folder of one job over one input folder, inside the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_folder(spark)}/xdrlens/{LAYOUT_VERSION}/{tag}/{job}"

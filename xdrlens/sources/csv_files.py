@@ -3,7 +3,7 @@
 Files carry ``session_id``, the 18 source headers and ``delivered_at``.  They
 are read as text and bound to columns by header name, never by position, so
 reordered or extra columns cannot shift values, and identifiers keep every
-digit and leading zero.  NULL is an empty field; a field holding a comma or
+digit and leading zero.  NULL is written as ``\\N`` and empty text as an empty field; a field holding a comma or
 quote is quoted, with quotes doubled inside.
 """
 
@@ -17,11 +17,17 @@ from xdrlens.schema import MEASURES, SESSION_COLUMNS, SOURCE_HEADERS
 # Timestamps keep all six fractional digits in both directions.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# How NULL is written, so that it differs from empty text.
+NULL_TEXT = "\\N"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_TEXT,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
@@ -48,7 +54,7 @@ def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = Fals
     every further column is kept as a double measure after the known ones,
     so it can take part in the row median.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true").csv(path)
     known = {h for _, h in file_columns()}
     extra = [c for c in raw.columns if c not in known] if extra_measures else []
     missing = [h for _, h in file_columns() if h not in raw.columns]
@@ -58,7 +64,7 @@ def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = Fals
     for c, h in file_columns():
         v = F.col(f"`{h}`")
         if c in MEASURES:
-            v = v.cast("double")
+            v = F.nullif(v, F.lit("")).cast("double")
         elif c == "session_id":
             v = v.cast("bigint")
         elif c == "delivered_at":

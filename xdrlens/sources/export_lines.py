@@ -25,7 +25,6 @@ from xdrlens.functions.csv_fields import (
     strip_bom,
     text_value,
 )
-from xdrlens.operators.joins import join_small
 from xdrlens.schema import EXPORT_COLUMNS, HEADER_NAMES, MEASURES, SOURCE_HEADERS
 
 FIELD_COUNT = len(SOURCE_HEADERS)
@@ -67,7 +66,7 @@ def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
     """
     headers = header_table(lines) if headers is None else headers
     body = lines.where(F.col("line_no") != 1)
-    joined = join_small(body, headers.select("file_name", _POS), "file_name")
+    joined = body.join(headers.select("file_name", _POS), "file_name")
     fields = split_values(F.col("line"))
     staged = joined.withColumn(_FIELDS, F.when(~_is_blank(F.col("line")), fields))
     measure_ok = F.lit(True)

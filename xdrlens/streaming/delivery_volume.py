@@ -29,7 +29,7 @@ def _day_key(col) -> F.Column:
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """Rows, traffic and day key per (delivery hour, subscriber) of one batch."""
     traffic = missing_as_null("total_dl_bytes") + missing_as_null("total_ul_bytes")
-    hour = F.date_trunc("hour", F.col("delivered_at")).cast("timestamp_ntz")
+    hour = F.make_timestamp_ntz(*[f("delivered_at") for f in (F.year, F.month, F.day, F.hour)], F.lit(0), F.lit(0))
     return batch.groupBy(hour.alias("delivery_hour"), F.col(KEY)).agg(
         F.count(F.lit(1)).alias("n"), F.sum(traffic).alias("traffic")
     ).withColumn("day_key", _day_key(F.col("delivery_hour")))
