@@ -392,7 +392,8 @@ def _export_lines_cte() -> str:
             f"THEN replace(regexp_replace(f, '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE f END)"
         )
 
-    split = unquote(f"regexp_extract_all(',' || {{}}, '{FIELD_PATTERN}', 1)")
+    fields = FIELD_PATTERN.replace("*+", "*")  # this engine never backtracks and has no possessive repeats
+    split = unquote(f"regexp_extract_all(',' || {{}}, '{fields}', 1)")
     positions = ", ".join(f"list_position(names, '{h}')" for h in HEADER_NAMES)
     measure_ok = " AND ".join(
         f"(fields[positions[{i + 1}]] IN ('', 'NA', 'NaN', 'null') OR regexp_full_match(fields[positions[{i + 1}]], '{NUMBER_PATTERN[1:-1]}'))"
