@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from xdrlens.operators.clustering import fit_kmeans
-from xdrlens.plans import scoring
+from xdrlens.plans import saved_models, scoring
 
 BAND = 0.43
 
@@ -121,7 +121,7 @@ def test_scores_are_distances_to_cluster_zero(spark, sf01):
 
 def test_end_to_end_labels_are_nearest_centre(spark, sf01):
     out = scoring.satisfaction_end_to_end(spark, sf01).toPandas()
-    saved = scoring.read_models(spark, scoring.models_root(spark, sf01)).where("model_name = 'satisfaction' and version = '001'")
+    saved = scoring.read_models(spark, scoring.models_root(spark, sf01, "satisfaction_end_to_end")).where("model_name = 'satisfaction' and version = '001'")
     centres = np.array([r["centre"] for r in saved.orderBy("cluster").collect()])
     both = out.dropna(subset=["engagement_score", "experience_score"])
     pts = both[["engagement_score", "experience_score"]].to_numpy()
@@ -131,6 +131,16 @@ def test_end_to_end_labels_are_nearest_centre(spark, sf01):
     assert out["msisdn"].notna().all()
 
 
+def test_fitted_models_score_the_same_sessions_alike(spark, sf001):
+    fitted = scoring.satisfaction_end_to_end(spark, sf001).toPandas().set_index("session_id").sort_index()
+    scoring.segment_satisfaction(spark, sf001)  # fits other rows and must leave the models alone
+    models = scoring.models_root(spark, sf001, "satisfaction_end_to_end")
+    served = saved_models.score_sessions_with_saved_models(spark, sf001, models=models).toPandas().set_index("session_id").sort_index()
+    assert list(served.index) == list(fitted.index)
+    for column in ("engagement_score", "experience_score", "satisfaction"):
+        assert np.allclose(served[column].astype(float), fitted[column].astype(float), rtol=1e-9, equal_nan=True)
+
+
 def test_saving_a_version_keeps_the_others(spark, tmp_path):
     from xdrlens.operators.clustering import Clustering
     from xdrlens.sources.models import model_rows, read_models, save_models

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from xdrlens.operators.cleaning import impute_row_median
+from xdrlens.plans.ingest import clean_session_csv
 from xdrlens.schema import MEASURES, SESSION_COLUMNS, SOURCE_HEADERS
 from xdrlens.sources.csv_files import file_columns, read_session_csv, write_session_csv
 
@@ -52,3 +53,16 @@ def test_written_headers_are_the_source_names(spark, tmp_path, sf001):
     write_session_csv(impute_row_median(sessions.select(*SESSION_COLUMNS)), path)
     header = spark.read.text(path).where(F.col("value").startswith("session_id")).first()["value"]
     assert header.split(",")[1:19] == [h for h, _ in SOURCE_HEADERS]
+
+
+def test_raw_export_with_further_columns(spark, tmp_path):
+    header = [h for h, _ in SOURCE_HEADERS] + ["Dur. (ms).1", "Cell name"]
+    vals = {h: "2" for h in header} | {"Dur. (ms)": "", "Dur. (ms).1": "", "Cell name": "north"}
+    path = _write_text(tmp_path, header, [[vals[h] for h in header]] * 2)
+    rows = clean_session_csv(spark, path, not_measures=["Cell name"]).collect()
+    assert len({r["session_id"] for r in rows}) == 2
+    for row in rows:
+        assert row["delivered_at"] is None and "Cell name" not in row
+        assert row["dur_ms"] == row["Dur_ (ms)_1"] == 2.0
+    with pytest.raises(ValueError, match="not found"):
+        clean_session_csv(spark, path, not_measures=["absent"])

@@ -158,3 +158,11 @@ def test_centre_drift_compares_on_the_earlier_scale(spark):
     rows = [("m", "1", 4, ["a", "b"], [1.0, 0.0], [2.0, 1.0], 1), ("m", "2", 9, ["b", "a"], [0.0, 1.0], [1.0, 4.0], 2), ("m", "2", 8, ["b", "a"], [5.0, 1.0], [1.0, 4.0], 2)]
     centres = spark.createDataFrame(rows, "model_name string, version string, cluster int, feature_names array<string>, centre array<double>, norms array<double>, trained_at int")
     assert sorted(map(tuple, centre_drift(centres).collect())) == [("m", "1", "2", 0, 4, 9, 1.0), ("m", "1", "2", 1, None, 8, None)]
+
+
+def test_related_jobs_leave_each_others_tables(spark, sf001):
+    features, loaded = sessions.engagement_features(spark, sf001), ingest.load_sessions(spark, sf001)
+    before = features.count(), loaded.count()
+    for job in (sessions.engagement_norms, sessions.normalize_engagement, sessions.rank_subscribers, ingest.quarantine_bad_lines):
+        job(spark, sf001).count()
+    assert (features.count(), loaded.count()) == before

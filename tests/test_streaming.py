@@ -14,7 +14,7 @@ from xdrlens.plans import saved_models, sessions
 from xdrlens.schema import SESSION_COLUMNS
 from xdrlens.sources.export_lines import load_sessions, quarantine_lines
 from xdrlens.streaming.dedupe_ingest import land_sessions_once
-from xdrlens.streaming.delivery_volume import update_hourly_volume
+from xdrlens.streaming.delivery_volume import log_of_days, update_hourly_volume
 from xdrlens.streaming.engagement_totals import update_engagement_totals
 from xdrlens.streaming.line_ingest import QUARANTINE_SCHEMA, ingest_lines
 from xdrlens.streaming.scoring_streams import label_request_stream, score_experience_stream
@@ -75,6 +75,10 @@ def test_hourly_volume_resume(spark, sf01, scratch):
         F.coalesce(F.sum(F.when(ok, F.col("total_dl_bytes") + F.col("total_ul_bytes"))), F.lit(0.0)).alias("total_traffic"),
     )
     assert_same_rows(out, expected.toPandas(), "delivery_hour")
+    day = out.select(F.date_format("delivery_hour", "yyyyMMdd")).first()[0]
+    log = log_of_days(spark, f"{scratch}/t/hourly_log", [day])
+    filters = log._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "day_key" in filters and day in filters
 
 
 def test_experience_scoring_stream(spark, sf01, scratch):

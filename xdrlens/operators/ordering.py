@@ -25,8 +25,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """Add ``name``: the row's position in ``order`` (which must be a total order), from ``start``."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a number, adaptive execution merges ranges that are small.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("__mid"), 33)
     counts = numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()

@@ -2,41 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
+from xdrlens.operators.cleaning import impute_row_median
 from xdrlens.plans.outputs import output_dir, stage
 from xdrlens.plans.sessions import clean_sessions_frame
+from xdrlens.schema import MEASURES, SESSION_COLUMNS
 from xdrlens.sources.csv_files import read_session_csv, write_session_csv
 from xdrlens.sources.export_lines import bind_columns, classified_lines, load_summary
 from xdrlens.sources.tables import read_export_lines
 
 
-def _load_and_quarantine(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Stage valid lines and quarantine the rest from one classified pass."""
-    classified = classified_lines(read_export_lines(spark, folder))
-    classified_stored = stage(classified, folder, "load_sessions", "classified")
-    bad = classified_stored.where(F.col("status").isin("field_count", "bad_number")).select(
-        "file_name", "line_no", "line", F.col("status").alias("reason")
-    )
-    # Both outputs read the stored classification and nothing else; write them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        staged = pool.submit(stage, bind_columns(classified_stored), folder, "load_sessions", "staged_sessions")
-        quarantine = pool.submit(stage, bad, folder, "load_sessions", "quarantine")
-        return staged.result(), quarantine.result()
+def _rejected(classified: DataFrame) -> DataFrame:
+    """Lines that cannot be loaded, with the reason."""
+    return classified.where(F.col("status").isin("field_count", "bad_number")).select("file_name", "line_no", "line", F.col("status").alias("reason"))
 
 
 def load_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Typed session rows of every valid export line; invalid lines go to quarantine."""
-    return _load_and_quarantine(spark, folder)[0]
+    classified = classified_lines(read_export_lines(spark, folder))
+    output_dir(spark, folder, "load_sessions")  # settles the shared folder before both writes use it
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        staged = pool.submit(stage, bind_columns(classified), folder, "load_sessions", "staged_sessions")
+        quarantine = pool.submit(stage, _rejected(classified), folder, "load_sessions", "quarantine")
+        quarantine.result()
+        return staged.result()
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines that cannot be loaded, with the reason; written beside the staged sessions."""
-    return _load_and_quarantine(spark, folder)[1]
+    """Export lines that cannot be loaded, with the reason; written to the job's own folder."""
+    return stage(_rejected(classified_lines(read_export_lines(spark, folder))), folder, "quarantine_bad_lines", "quarantine")
+
+
+def clean_session_csv(spark: SparkSession, path: str, not_measures: Sequence[str] = ()) -> DataFrame:
+    """Sessions of raw CSV files with every measure filled by the row median.
+
+    Every column beyond the known ones counts as a measure, unless ``not_measures`` names its header.
+    """
+    sessions = read_session_csv(spark, path, extra_measures=True, leave_out=not_measures)
+    return impute_row_median(sessions, [*MEASURES, *[c for c in sessions.columns if c not in SESSION_COLUMNS]])
 
 
 def csv_load_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,12 +21,17 @@ from xdrlens.operators.scoring import centre_drift, label_by_version, least_cent
 from xdrlens.plans.outputs import stage
 from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, SATISFACTION_FEATURES
-from xdrlens.sources.models import load_model, reorder
+from xdrlens.sources.models import load_model, read_models, reorder
 from xdrlens.sources.tables import read_model_centres, read_score_requests
 
 DEFAULT_VERSION = "001"
 
 
+def _centres(spark: SparkSession, folder: str, models: str | None) -> DataFrame:
+    """Centres saved in the folder ``models``, or the input table of centres without one."""
+    return read_model_centres(spark, folder) if models is None else read_models(spark, models)
+
+
 def least_centre(spark: SparkSession, folder: str) -> DataFrame:
     """Per saved model version: the least centre, its signed sum and the model's centre count."""
     return least_centre_table(read_model_centres(spark, folder))
@@ -50,17 +55,17 @@ def score_with_model(df: DataFrame, centres_table: DataFrame, name: str, version
     ).drop(*tmp)
 
 
-def engagement_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+def engagement_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     eng = engagement_of(clean_sessions_frame(spark, folder))
     return score_with_model(
-        eng, read_model_centres(spark, folder), "engagement", version, ENGAGEMENT_FEATURES, "engagement_cluster", "engagement_score"
+        eng, _centres(spark, folder, models), "engagement", version, ENGAGEMENT_FEATURES, "engagement_cluster", "engagement_score"
     )
 
 
-def experience_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+def experience_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     exp = _experience_with_maker(spark, folder)
     return score_with_model(
-        exp, read_model_centres(spark, folder), "experience", version, EXPERIENCE_FEATURES, "experience_cluster", "experience_score"
+        exp, _centres(spark, folder, models), "experience", version, EXPERIENCE_FEATURES, "experience_cluster", "experience_score"
     )
 
 
@@ -71,14 +76,14 @@ def _experience_with_maker(spark: SparkSession, folder: str) -> DataFrame:
     return clean.select("session_id", KEY, "handset_manufacturer", "delivered_at", *[v.alias(k) for k, v in cols.items()])
 
 
-def engagement_score_saved_model(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+def engagement_score_saved_model(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     """Engagement cluster and score per subscriber from a saved engagement model."""
-    return engagement_scores(spark, folder, version).select(KEY, "engagement_cluster", "engagement_score")
+    return engagement_scores(spark, folder, version, models).select(KEY, "engagement_cluster", "engagement_score")
 
 
-def experience_score_saved_model(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
+def experience_score_saved_model(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     """Experience cluster and score per session from a saved experience model."""
-    return experience_scores(spark, folder, version).select("session_id", KEY, "experience_cluster", "experience_score")
+    return experience_scores(spark, folder, version, models).select("session_id", KEY, "experience_cluster", "experience_score")
 
 
 def engagement_cluster_sizes_saved_model(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
@@ -104,17 +109,17 @@ def experience_cluster_share_by_handset(spark: SparkSession, folder: str, versio
     return counts.select("handset_manufacturer", "cluster", "sessions", (F.col("sessions") / maker_total).alias("share"))
 
 
-def predicted_requests(spark: SparkSession, folder: str) -> DataFrame:
+def predicted_requests(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Score requests with the label of their requested satisfaction model version."""
     requests = read_score_requests(spark, folder)
     return label_by_version(
-        requests, read_model_centres(spark, folder), "satisfaction", SATISFACTION_FEATURES, "model_version", "satisfaction"
+        requests, _centres(spark, folder, models), "satisfaction", SATISFACTION_FEATURES, "model_version", "satisfaction"
     )
 
 
-def predict_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+def predict_satisfaction(spark: SparkSession, folder: str, models: str | None = None) -> DataFrame:
     """Satisfaction label of every score request from the saved model it asks for."""
-    return predicted_requests(spark, folder).select("request_id", KEY, "satisfaction")
+    return predicted_requests(spark, folder, models).select("request_id", KEY, "satisfaction")
 
 
 def satisfaction_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,25 +148,28 @@ def dedupe_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     return keep_first(requests, "request_id", "requested_at")
 
 
-def score_sessions_with_saved_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    """Satisfaction per session from the three saved models of one version, without refitting."""
-    return _labelled_sessions(spark, folder, version, "score_sessions_with_saved_models").select(
+def score_sessions_with_saved_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
+    """Satisfaction per session from the three saved models of one version, without refitting.
+
+    ``models`` names a folder that a fitting job saved its models in.
+    """
+    return _labelled_sessions(spark, folder, version, "score_sessions_with_saved_models", models).select(
         "session_id", KEY, "engagement_score", "experience_score", "satisfaction"
     )
 
 
-def _labelled_sessions(spark: SparkSession, folder: str, version: str, job: str) -> DataFrame:
+def _labelled_sessions(spark: SparkSession, folder: str, version: str, job: str, models: str | None = None) -> DataFrame:
     """Sessions with a key, both saved-model scores, the satisfaction label and the handset maker.
 
     The per-subscriber engagement scores are written once to the job's folder:
     the size check, the hot-key scan and the join then read that small table
     instead of aggregating all sessions three times.
     """
-    centres_table = read_model_centres(spark, folder)
+    centres_table = _centres(spark, folder, models)
     eng = stage(
-        engagement_scores(spark, folder, version).select(KEY, "engagement_score", "session_count"), folder, job, "engagement_scores"
+        engagement_scores(spark, folder, version, models).select(KEY, "engagement_score", "session_count"), folder, job, "engagement_scores"
     )
-    exp = experience_scores(spark, folder, version).where(F.col(KEY).isNotNull()).select(
+    exp = experience_scores(spark, folder, version, models).where(F.col(KEY).isNotNull()).select(
         "session_id", KEY, "handset_manufacturer", "experience_score"
     )
     total = eng.agg(F.sum("session_count").alias("n")).first()["n"] or 0
@@ -214,7 +222,6 @@ def handset_satisfaction_summary(spark: SparkSession, folder: str, version: str
     )
 
 
-
 def score_drift_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """How far each ordered centre of a model moved between successive saved versions."""
     return centre_drift(read_model_centres(spark, folder))

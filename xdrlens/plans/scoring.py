@@ -35,9 +35,9 @@ ENG_SCALED = [f + "_scaled" for f in ENGAGEMENT_FEATURES]
 EXP_SCALED = [f + "_scaled" for f in EXPERIENCE_FEATURES]
 
 
-def models_root(spark: SparkSession, folder: str) -> str:
-    """Folder holding the saved models fitted from one input folder."""
-    return output_dir(spark, folder, "models")
+def models_root(spark: SparkSession, folder: str, job: str) -> str:
+    """Folder of the models that one job fitted from one input folder; no other job writes there."""
+    return f"{output_dir(spark, folder, job)}/models"
 
 
 def _fit_table(scaled: DataFrame, scaled_features, features, k: int, rounds: int | None, id_col: str | None) -> Clustering:
@@ -75,7 +75,7 @@ def engagement_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Three engagement centres at a fixed point, ordered least to most; saved with the norms."""
     scaled, norms = scaled_engagement(spark, folder, "engagement_clusters")
     fit, named = _cluster_job(scaled, ENG_SCALED, ENGAGEMENT_FEATURES, 3, None, KEY)
-    save_models(model_rows(spark, "engagement", DEFAULT_VERSION, named, norms), models_root(spark, folder))
+    save_models(model_rows(spark, "engagement", DEFAULT_VERSION, named, norms), models_root(spark, folder, "engagement_clusters"))
     return named.to_frame(spark)
 
 
@@ -83,7 +83,7 @@ def experience_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Three experience centres at a fixed point, ordered least to most; saved with the norms."""
     scaled, norms = scaled_experience(spark, folder, "experience_clusters")
     fit, named = _cluster_job(scaled, EXP_SCALED, EXPERIENCE_FEATURES, 3, None, "session_id")
-    save_models(model_rows(spark, "experience", DEFAULT_VERSION, named, norms), models_root(spark, folder))
+    save_models(model_rows(spark, "experience", DEFAULT_VERSION, named, norms), models_root(spark, folder, "experience_clusters"))
     return named.to_frame(spark)
 
 
@@ -96,7 +96,7 @@ def satisfaction_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Two satisfaction centres over score pairs at a fixed point; cluster 1 has the larger sum."""
     train = satisfaction_training(read_score_requests(spark, folder))
     fit = fit_kmeans(train, SATISFACTION_FEATURES, 2, id_col="request_id").ordered()
-    save_models(model_rows(spark, "satisfaction", DEFAULT_VERSION, fit), models_root(spark, folder))
+    save_models(model_rows(spark, "satisfaction", DEFAULT_VERSION, fit), models_root(spark, folder, "satisfaction_clusters"))
     return fit.to_frame(spark)
 
 
@@ -178,7 +178,7 @@ def _score_stage(
     models = model_rows(spark, "engagement", version, eng_named, eng_norms).unionByName(
         model_rows(spark, "experience", version, exp_named, exp_norms)
     )
-    save_models(models, models_root(spark, folder))
+    save_models(models, models_root(spark, folder, job))
     eng_scored = score_table(eng_scaled, eng_fit, ENG_SCALED, "engagement_cluster", "engagement_score")
     exp_scored = score_table(exp_scaled, exp_fit, EXP_SCALED, "experience_cluster", "experience_score")
     scored = stage(pair_scores(eng_scored, exp_scored).select(*SCORED_COLUMNS), folder, job, "scored")
@@ -201,7 +201,7 @@ def segment_satisfaction(spark: SparkSession, folder: str, version: str = DEFAUL
     requests = read_score_requests(spark, folder)
     train = satisfaction_training(requests)
     fit = fit_kmeans(train, SATISFACTION_FEATURES, 2, id_col="request_id").ordered()
-    save_models(model_rows(spark, "satisfaction", version, fit), models_root(spark, folder))
+    save_models(model_rows(spark, "satisfaction", version, fit), models_root(spark, folder, "segment_satisfaction"))
     return label_with(fit, train).select("request_id", KEY, "satisfaction")
 
 
@@ -217,7 +217,7 @@ def _end_to_end(spark: SparkSession, folder: str, job: str, version: str) -> Dat
     scored, *_ = _score_stage(spark, folder, job, version, clean=clean)
     pairs = scored.select(KEY, "session_id", "engagement_score", "experience_score")
     fit = fit_kmeans(pairs, SATISFACTION_FEATURES, 2, id_col="session_id").ordered()
-    save_models(model_rows(spark, "satisfaction", version, fit), models_root(spark, folder))
+    save_models(model_rows(spark, "satisfaction", version, fit), models_root(spark, folder, job))
     return stage(label_with(fit, pairs), folder, job, "satisfaction")
 
 
@@ -229,7 +229,7 @@ def satisfaction_end_to_end(spark: SparkSession, folder: str, version: str = DEF
 def save_cluster_models(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """Fit all three models as the end-to-end run does and return the stored rows of ``version``."""
     _end_to_end(spark, folder, "save_cluster_models", version)
-    stored = read_models(spark, models_root(spark, folder))
+    stored = read_models(spark, models_root(spark, folder, "save_cluster_models"))
     return stored.where(F.col("version") == version).select(
         "model_name", "version", "cluster", "feature_names", "centre", "norms"
     )

@@ -52,14 +52,14 @@ def clean_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return stage(clean_sessions_frame(spark, folder), folder, "clean_sessions", "clean_sessions")
 
 
-def engagement_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Duration, traffic and session count per subscriber; write the engagement table."""
-    return stage(engagement_frame(spark, folder), folder, "engagement_features", "engagement")
+def engagement_features(spark: SparkSession, folder: str, job: str = "engagement_features") -> DataFrame:
+    """Duration, traffic and session count per subscriber; write the engagement table to the job's folder."""
+    return stage(engagement_frame(spark, folder), folder, job, "engagement")
 
 
-def experience_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Round-trip time, throughput and retransmission per session; write the experience table."""
-    return stage(experience_frame(spark, folder), folder, "experience_features", "experience")
+def experience_features(spark: SparkSession, folder: str, job: str = "experience_features") -> DataFrame:
+    """Round-trip time, throughput and retransmission per session; write the experience table to the job's folder."""
+    return stage(experience_frame(spark, folder), folder, job, "experience")
 
 
 def impute_column_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,25 +81,25 @@ def _norm_row(spark: SparkSession, norms: dict[str, float], features: list[str])
 
 def engagement_norms(spark: SparkSession, folder: str) -> DataFrame:
     """Column L2 norms of the engagement features over all subscribers."""
-    eng = engagement_features(spark, folder)
+    eng = engagement_features(spark, folder, "engagement_norms")
     return _norm_row(spark, column_l2_norms(eng, ENGAGEMENT_FEATURES), ENGAGEMENT_FEATURES)
 
 
 def experience_norms(spark: SparkSession, folder: str) -> DataFrame:
     """Column L2 norms of the experience features over complete sessions."""
-    exp = experience_features(spark, folder)
+    exp = experience_features(spark, folder, "experience_norms")
     return _norm_row(spark, column_l2_norms(exp, EXPERIENCE_FEATURES), EXPERIENCE_FEATURES)
 
 
 def normalize_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement features divided by their column norms, one row per subscriber."""
-    eng = engagement_features(spark, folder)
+    eng = engagement_features(spark, folder, "normalize_engagement")
     return normalize_columns(eng, ENGAGEMENT_FEATURES, column_l2_norms(eng, ENGAGEMENT_FEATURES), keep=[KEY])
 
 
 def normalize_experience(spark: SparkSession, folder: str) -> DataFrame:
     """Experience features divided by their column norms, one row per session."""
-    exp = experience_features(spark, folder)
+    exp = experience_features(spark, folder, "normalize_experience")
     return normalize_columns(
         exp, EXPERIENCE_FEATURES, column_l2_norms(exp, EXPERIENCE_FEATURES), keep=["session_id", KEY]
     )
@@ -107,7 +107,7 @@ def normalize_experience(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """1-based rank of every subscriber by duration, traffic and session count, heaviest first."""
-    eng = engagement_features(spark, folder)
+    eng = engagement_features(spark, folder, "rank_subscribers")
 
     def rank_by(metric: str, name: str) -> DataFrame:
         return global_position(eng.select(KEY, metric), [F.desc(metric), F.asc(KEY)], name, start=1).select(KEY, name)

@@ -9,9 +9,12 @@ quote is quoted, with quotes doubled inside.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xdrlens.operators.cleaning import drop_non_measures
 from xdrlens.schema import MEASURES, SESSION_COLUMNS, SOURCE_HEADERS
 
 # Timestamps keep all six fractional digits in both directions.
@@ -46,29 +49,37 @@ def write_session_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = False) -> DataFrame:
+def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = False, leave_out: Sequence[str] = ()) -> DataFrame:
     """Read session CSV files back, binding columns by header name.
 
     Measures must parse as numbers: a text value raises an error under ANSI
     casting rather than turning silently into NULL.  With ``extra_measures``
     every further column is kept as a double measure after the known ones,
-    so it can take part in the row median.
+    so it can take part in the row median; a dot in its name becomes ``_``.
+    Columns whose headers ``leave_out`` names are dropped first.
+
+    Raw exports lack the two columns that are no source headers: without
+    ``session_id`` rows are numbered (unique, not gapless) in file order, and
+    without ``delivered_at`` it is NULL.
     """
     raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true").csv(path)
+    raw = drop_non_measures(raw, leave_out)
     known = {h for _, h in file_columns()}
     extra = [c for c in raw.columns if c not in known] if extra_measures else []
-    missing = [h for _, h in file_columns() if h not in raw.columns]
+    missing = [h for h, _ in SOURCE_HEADERS if h not in raw.columns]
     if missing:
         raise ValueError(f"CSV lacks columns: {missing}")
     out = []
     for c, h in file_columns():
-        v = F.col(f"`{h}`")
-        if c in MEASURES:
+        v = F.col(f"`{h}`") if h in raw.columns else F.lit(None)
+        if c == "session_id" and h not in raw.columns:
+            v = F.monotonically_increasing_id()
+        elif c in MEASURES:
             v = F.nullif(v, F.lit("")).cast("double")
         elif c == "session_id":
             v = v.cast("bigint")
         elif c == "delivered_at":
             v = F.to_timestamp_ntz(v, F.lit(TIMESTAMP_FORMAT))
         out.append(v.alias(c))
-    extras = [F.col(f"`{c}`").cast("double").alias(c) for c in extra]
-    return raw.select(*out, *extras).select(*SESSION_COLUMNS, *extra)
+    extras = [F.nullif(F.col(f"`{c}`"), F.lit("")).cast("double").alias(c.replace(".", "_")) for c in extra]
+    return raw.select(*out, *extras).select(*SESSION_COLUMNS, *[c.replace(".", "_") for c in extra])

@@ -3,8 +3,8 @@
 Exact distinct counts cannot be kept by a streaming aggregation, so each
 micro-batch writes its partial counts per (hour, subscriber) into a log
 partitioned by delivery day and batch.  The days a batch touched are then
-recomputed from their log partitions only (a semi-join on the day key, so
-the scan prunes to those partitions) and replace those days in the hourly
+recomputed from their log partitions only (the few day keys are written into
+the filter, so the scan prunes to those partitions) and replace those days in the hourly
 table.  Late records simply add to an older hour; nothing is dropped.
 """
 
@@ -45,13 +45,20 @@ def hourly_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def log_of_days(spark: SparkSession, log_path: str, days: list[str]) -> DataFrame:
+    """Partial counts of the given days (yyyyMMdd); other days' partitions are not read."""
+    return spark.read.parquet(log_path).where(F.col("day_key").isin([int(d) for d in days]))
+
+
 def _update(batch: DataFrame, log_path: str, hourly_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     partials = hourly_partials(batch).persist()
     try:
         write_batch(partials, log_path, batch_id, partition_by=["day_key"])
-        touched = partials.select("day_key").distinct()
-        log = spark.read.parquet(log_path).join(F.broadcast(touched), "day_key", "left_semi")
+        touched = [r.day_key for r in partials.where("day_key is not null").select("day_key").distinct().collect()]
+        if not touched:
+            return
+        log = log_of_days(spark, log_path, touched)
         (
             hourly_from_partials(log)
             .write.mode("overwrite")
