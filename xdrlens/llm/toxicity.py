@@ -128,15 +128,21 @@ class Voters:
         return {i for _, i in self.automaton.iter("\n" + (text or "").lower())}
 
 
+def draw_labelled(labelled: DataFrame, most: int) -> tuple[DataFrame, int, int]:
+    """About ``most`` toxic and as many clean rows, chosen by hash of the id; with the counts of all and of toxic rows."""
+    total, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
+    toxic = int(toxic or 0)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return labelled.where(place * F.when(F.col("toxic") == 1, F.lit(toxic)).otherwise(F.lit(total - toxic)) < most), total, toxic
+
+
 def fit_toxicity(labelled: DataFrame, lexicon: tuple[str, ...] = INSULTS, max_texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray]:
     """Voter names and classifier weights, from rows (doc_id, text, toxic).
 
     At most about ``max_texts`` toxic and as many clean texts are read, chosen by hash of the id.
     """
-    total, toxic = labelled.agg(F.count(F.lit(1)), F.sum("toxic")).first()
-    toxic = int(toxic or 0)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = stored(labelled.where(place * F.when(F.col("toxic") == 1, F.lit(toxic)).otherwise(F.lit(total - toxic)) < max_texts))
+    drawn, total, toxic = draw_labelled(labelled, max_texts)
+    sample = stored(drawn)
     names = list(dict.fromkeys([*lexicon, *mine_voters(sample)]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +179,9 @@ def score_toxicity(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> Data
 def fit_from_tables(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[list[str], np.ndarray]:
     """Fit on the labelled documents outside the held-out fifth."""
     labels = spark.read.parquet(table_path(folder, "labels")).where(F.col("toxic").isNotNull() & ~held_out("doc_id", 5, 0)).select("doc_id", "toxic")
-    return fit_toxicity(labels.join(docs.select("doc_id", "text"), "doc_id"))  # ids from the labels, so the sample is drawn before texts move
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = draw_labelled(known, FIT_TEXTS)[0].distinct()  # ids and labels of a bounded sample, so texts stay where they are
+    return fit_toxicity(F.broadcast(stored(chosen)).join(docs.select("doc_id", "text"), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
