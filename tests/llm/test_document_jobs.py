@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from xdrlens.llm import language, line_dedup, mixing, packing, passages, quality, secrets, shingle_join, toxicity, vector_join
 
@@ -117,6 +118,15 @@ def test_packing_round_trip(docs, texts):
         assert at <= 256
 
 
+@pytest.mark.parametrize(("length", "capacity", "most"), [(1500, 2048, 200), (3, 8, 104)])
+def test_packing_ends_when_no_sequence_can_be_filled(spark, length, capacity, most):
+    pieces = spark.range(200).withColumn("length", F.lit(length).cast("long"))
+    rows = packing.pack_pieces(pieces, capacity, group_rows=16).collect()
+    assert sorted(r.id for r in rows) == list(range(200))
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 200 and all(r.offset + length <= capacity for r in rows)
+    assert len({r.sequence_id for r in rows}) <= most
+
+
 def test_quality_measures(docs, texts):
     for r in quality.judge_quality(docs.select("doc_id", "text")).collect():
         text = texts[r.doc_id] or ""

@@ -9,6 +9,8 @@ number of open sequences with that gap becomes smallest, which keeps the gaps
 varied, so that later pieces find one that fits exactly.  Pieces are packed in
 groups spread by hash.  Sequences that a group leaves with a gap are opened again,
 and their pieces are packed with those of other groups, until one group is left.
+Where few sequences can be filled exactly, those with the smallest gaps stay as
+they are, so that each level places at least a quarter of its pieces.
 
 Defined cases: a null text is an empty document, which holds the end id only.
 Repeated rows are packed one by one.  An empty table gives an empty result.
@@ -144,32 +146,47 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset, np.array(gaps, np.int64)
 
 
-def _group_packer(capacity: int, level: int, last: bool):
-    """Packs one group; pieces of sequences with a gap get number -1, unless this is the last level."""
+def _group_packer(capacity: int, level: int):
+    """Packs one group; ``gap`` is what the piece's sequence leaves free."""
 
     def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("__id", ignore_index=True)
         sequence, offset, gaps = pack_lengths(frame["length"].to_numpy(), capacity)
         number = (level << 56) + (int(key[0]) << 20) + sequence
-        return pd.DataFrame({"__id": frame["__id"], "length": frame["length"], "sequence_id": np.where(last | (gaps == 0)[sequence], number, -1), "offset": offset})
+        return pd.DataFrame({"__id": frame["__id"], "length": frame["length"], "sequence_id": number, "offset": offset, "gap": gaps[sequence]})
 
     return run
 
 
+def _accepted_gap(pieces_by_gap: dict[int, int]) -> int:
+    """The smallest gap such that sequences with at most this gap hold a quarter of the pieces."""
+    held, total = 0, sum(pieces_by_gap.values())
+    for gap in sorted(pieces_by_gap):
+        held += pieces_by_gap[gap]
+        if 4 * held >= total:
+            return gap
+    return 0
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of at most ``capacity``."""
     listed = stored(pieces.withColumn("__id", F.expr("uuid()")))
     rest, placements, level = listed.select("__id", "length"), [], 0
+    count = rest.count()
     while True:
-        groups = max(1, -(-rest.count() // group_rows))
+        groups = max(1, -(-count // group_rows))
 
         slot = F.pmod(F.xxhash64("__id", F.lit(level)), F.lit(groups))
-        packed = rest.withColumn("slot", slot).groupBy("slot").applyInPandas(_group_packer(capacity, level, groups == 1), "__id string, length bigint, sequence_id bigint, offset bigint")
+        packed = rest.withColumn("slot", slot).groupBy("slot").applyInPandas(_group_packer(capacity, level), "__id string, length bigint, sequence_id bigint, offset bigint, gap bigint")
         packed = stored(packed)
-        placements.append(packed.where("sequence_id >= 0").drop("length"))
         if groups == 1:
+            placements.append(packed.drop("length", "gap"))
             break
-        rest, level = packed.where("sequence_id < 0").select("__id", "length"), level + 1
+        by_gap = {r["gap"]: r["count"] for r in packed.groupBy("gap").count().collect()}
+        accepted = _accepted_gap(by_gap)
+        placements.append(packed.where(F.col("gap") <= accepted).drop("length", "gap"))
+        rest, level = packed.where(F.col("gap") > accepted).select("__id", "length"), level + 1
+        count = sum(n for gap, n in by_gap.items() if gap > accepted)
     placed = placements[0]
     for more in placements[1:]:
         placed = placed.unionByName(more)
