@@ -153,6 +153,18 @@ def test_secrets_of_one_owner_are_told_from_copied_examples(spark):
     assert got[1] == got[2] == [("assign", 0, 22, False)] and got[4] == []
 
 
+def test_toxicity_of_a_sample_keeps_the_true_share(spark):
+    pick = random.Random(8)
+    rows = []
+    for i in range(10_200):
+        toxic = i % 51 == 0
+        own = [f"{pick.choice('bcdfgh')}{pick.randrange(10**6)}" for _ in range(6)] + ["idiot", "scum"] * toxic
+        rows.append((i, " ".join(own + ["weather"] * (pick.random() < (0.5 if toxic else 0.02))), int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4)
+    scored = toxicity.score_toxicity(frame, toxicity.fit_toxicity(frame, max_texts=200))
+    assert scored.where("(score >= 0.5) != (toxic = 1)").count() == 0
+
+
 def test_classifiers_on_held_out_texts(spark):
     pick = random.Random(5)
     words = {"en": "the cat sat on this mat with that hat".split(), "de": "der hund und die katze sind nicht hier".split()}
