@@ -144,6 +144,15 @@ def test_widespread_lines_go_and_others_stay(spark):
     assert got == {i: t and t.replace("All rights reserved\n", "") for i, t, _ in rows}
 
 
+def test_short_pages_lose_a_long_licence_and_copies_stay_whole(spark):
+    licence = "\n".join(f"clause {k} grants the right number {k} to all users" for k in range(6))
+    article = [" ".join(f"a{k}x{j}" for j in range(15)) for k in range(5)]
+    rows = [(i, f"page {i} " + " ".join(f"p{i}x{j}" for j in range(12)) + f"\n{licence}", f"s{i}") for i in range(12)]
+    rows += [(100 + i, "\n".join(article).replace(f"a{i % 5}x7", f"changed{i}") if i % 3 == 0 else "\n".join(article), f"s{i}") for i in range(20)]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: (t.split("\n")[0], 6) if i < 100 else (t, 0) for i, t, _ in rows}
+
+
 def test_secrets_of_one_owner_are_told_from_copied_examples(spark):
     # All credentials are made up for this test.
     key, shared = "AKIA" + "Q7" * 8, "password = 'example123'"

@@ -5,9 +5,10 @@ the sites, one per line hash, merge by aggregation, so a line that fills a third
 of the corpus is one small row per task.  Lines whose estimate lies near the
 threshold are counted exactly before the decision.
 
-A document that consists mostly of such lines is a copy of another document,
-not a page with boilerplate around its own content.  It is left whole, for
-near-duplicate removal to decide on.
+A document that consists of such lines and hardly any words of its own is a copy
+of another document, not a page with boilerplate around its own content.  It is
+left whole, for near-duplicate removal to decide on.  Words are compared in pairs,
+so that a copied line with a changed word does not pass for new content.
 
 Defined cases: a null site counts as no site, a null text stays null, blank lines
 are never removed, repeated rows are treated alike, an empty table stays empty.
@@ -22,6 +23,8 @@ from xdrlens.llm.tables import WORD_PATTERN, read_documents, row_key, stored
 
 MIN_SITES = 10
 SKETCH_LG_K = 10
+# Documents that share all but this part each are 85% alike: 0.92 / 1.08.
+COPY_OWN_SHARE = 0.08
 
 
 def _line_hashes(text: Column) -> Column:
@@ -39,28 +42,48 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, lg_k: int = S
     return likely.where(~near).select("line").unionByName(exact.where(F.col("count") >= min_sites).select("line"))
 
 
-def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES, max_share: float = 0.5) -> DataFrame:
+def _word_pairs(line: Column) -> Column:
+    """Hashes of a line's neighbouring words; of the word itself if there is only one."""
+    words = F.regexp_extract_all(line, F.lit(WORD_PATTERN), F.lit(0))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 2)))
+
+
+def copied_documents(docs: DataFrame, widespread: DataFrame, own_share: float = COPY_OWN_SHARE) -> DataFrame:
+    """Keys of rows (__key, text) with at most ``own_share`` of their word pairs outside the ``widespread`` lines' pairs."""
+    parts = docs.select("__key", F.explode(F.arrays_zip(F.split("text", "\n").alias("words"), _line_hashes(F.col("text")).alias("line"))).alias("p")).select("__key", "p.*")
+    marked = parts.where("line is not null").join(widespread.withColumn("shared", F.lit(True)), "line", "left")
+    pairs = marked.select("__key", F.coalesce("shared", F.lit(False)).alias("shared"), F.explode(_word_pairs(F.col("words"))).alias("pair"))
+    pairs = stored(pairs.groupBy("__key", "pair").agg(F.max("shared").alias("shared")))
+    known = pairs.where("shared").select("pair").distinct()
+    own = pairs.where("not shared").join(known, "pair", "left_anti").groupBy("__key").agg(F.count(F.lit(1)).alias("own"))
+    total = pairs.groupBy("__key").agg(F.count(F.lit(1)).alias("total"))
+    return total.join(own, "__key", "left").where(F.coalesce("own", F.lit(0)) <= own_share * F.col("total")).select("__key")
+
+
+def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """Cut widespread lines from ``text``; add ``n_lines`` and ``n_removed``.
 
-    A document in which such lines hold more than ``max_share`` of the characters stays whole.
+    Copies of other documents, see ``copied_documents``, stay whole.
     """
     own = row_key("doc_id", "text").alias("__key")
-    lines = stored(docs.where(F.col("text").isNotNull()).select(own, F.col(site).alias("site"), F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line")).where("line is not null"))
+    lines = docs.where(F.col("text").isNotNull()).select(own, F.col(site).alias("site"), F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
+    lines = stored(lines.where("line is not null"))
     found = stored(widespread_lines(lines.select("line", "site"), min_sites))
-    hits = lines.join(found, "line").groupBy("__key").agg(F.collect_set("line").alias("__hits"))
-    joined = docs.withColumn("__key", own).join(hits, "__key", "left")
+    hits = stored(lines.join(found, "line").groupBy("__key").agg(F.collect_set("line").alias("__hits")))
     parts = F.arrays_zip(F.split("text", "\n").alias("line"), _line_hashes(F.col("text")).alias("hash"))
     is_hit = lambda part: F.coalesce(F.array_contains(F.col("__hits"), part["hash"]), F.lit(False))
     left = F.array_join(F.transform(F.filter(parts, lambda p: ~is_hit(p)), lambda p: p["line"]), "\n")
-    cut = F.when(F.col("__hits").isNotNull(), left).otherwise(F.col("text"))
-    total = F.length("text")
+    keyed = docs.withColumn("__key", own)
+    mostly = keyed.select("__key", "text").join(hits, "__key").where(2 * F.length(left) < F.length("text")).select("__key", "text")
+    copies = copied_documents(stored(mostly.dropDuplicates(["__key"])), found)
+    joined = keyed.join(hits.join(copies, "__key", "left_anti"), "__key", "left")
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
     return (
-        joined.withColumn("__cut", cut)
-        .withColumn("__text", F.when(F.length("__cut") < (1 - max_share) * total, F.col("text")).otherwise(F.col("__cut")))
-        .withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.when(F.length("__text") < total, F.col("n_lines") - F.size(F.split("__cut", "\n"))).otherwise(0).cast("long"))
-        .withColumn("text", F.col("__text"))
-        .drop("__key", "__hits", "__cut", "__text")
+        joined.withColumn("__cut", F.when(F.col("__hits").isNotNull(), left).otherwise(F.col("text")))
+        .withColumn("n_lines", n_lines)
+        .withColumn("n_removed", F.when(F.col("__hits").isNotNull(), F.col("n_lines") - F.size(F.split("__cut", "\n"))).otherwise(0).cast("long"))
+        .withColumn("text", F.col("__cut"))
+        .drop("__key", "__hits", "__cut")
     )
 
 
