@@ -162,6 +162,14 @@ def test_secrets_of_one_owner_are_told_from_copied_examples(spark):
     assert got[1] == got[2] == [("assign", 0, 22, False)] and got[4] == []
 
 
+def test_token_in_a_copied_document_is_kept_and_a_wide_example_is_not(spark):
+    # All credentials are made up for this test.
+    token, example = "Zk9" + "xQ4mT7" * 3, "Example1" * 3
+    rows = [(i, f"deploy with {token} now", f"s{i}") for i in range(2)] + [(10 + i, f"page {i} shows {example} here", f"s{i}") for i in range(8)]
+    got = {r.doc_id: [s.kind for s in r.secrets] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: ["token"] if i < 10 else [] for i, _, _ in rows}
+
+
 def test_toxicity_of_a_sample_keeps_the_true_share(spark):
     pick = random.Random(8)
     rows = []

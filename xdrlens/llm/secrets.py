@@ -3,8 +3,9 @@
 Pattern matches (assignments, access keys, long hexadecimal runs) always count as
 secrets.  Other long mixed tokens are only candidates: the corpus decides.  The
 hashes of all candidates are aggregated by distinct repositories and owners.  A
-token that one owner holds looks like that owner's credential and is added; one
-that many owners hold is a copied example or a public identifier.
+token that few owners hold looks like a credential and is added; one that many
+owners hold in different texts is a copied example or a public identifier.  Copies
+of one text speak for one owner only, as a leaked credential is copied with its text.
 
 A document stands for a repository and its source for the owner, unless other
 columns are named.  Texts are read once; only candidate hashes are shuffled.
@@ -34,6 +35,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIXED = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_-]{16,}")
 BASE_KINDS = ("assign", "access", "hex")
+EXAMPLE_OWNERS = 5
 FOUND = "array<struct<kind:string,start:int,end:int,hash:bigint>>"
 
 
@@ -69,21 +71,24 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "text"] + ["found"])
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = 1, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """Rows of (doc_id, secrets): an array of kind, start, end, repositories, owners, live.
 
     ``live`` is true while at most ``max_owners`` owners hold the secret.  Unproven
-    tokens are listed only when live; pattern matches always.
+    tokens are listed unless ``example_owners`` owners hold them in different texts;
+    pattern matches always.
     """
-    scanned = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), "text")
+    scanned = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.xxhash64("text").alias("content"), "text")
     kinds = {f.name: f.dataType.simpleString() for f in scanned.schema}
-    schema = ", ".join(f"{c} {kinds[c]}" for c in ("doc_id", "repository", "owner")) + f", found {FOUND}"
+    schema = ", ".join(f"{c} {kinds[c]}" for c in ("doc_id", "repository", "owner", "content")) + f", found {FOUND}"
     found = stored(scanned.mapInArrow(_scan, schema).withColumn("row", F.expr("uuid()")))
-    one = found.where(F.size("found") > 0).select("row", "repository", "owner", F.explode("found").alias("s"))
+    one = found.where(F.size("found") > 0).select("row", "repository", "owner", "content", F.explode("found").alias("s"))
     held = one.select(F.col("s.hash").alias("hash"), "owner", "repository").distinct().groupBy("hash", "owner").count()
     spread = held.groupBy("hash").agg(F.sum("count").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    per_text = one.where("s.kind = 'token'").groupBy(F.col("s.hash").alias("hash"), "content").agg(F.min_by(F.xxhash64("owner"), F.xxhash64("owner", "content")).alias("speaker"))
+    examples = per_text.groupBy("hash").agg(F.count_distinct("speaker").alias("speakers")).where(F.col("speakers") >= example_owners)
     judged = one.withColumn("hash", F.col("s.hash")).join(spread, "hash").withColumn("live", F.col("owners") <= max_owners)
-    judged = judged.where(F.col("live") | (F.col("s.kind") != "token"))
+    judged = judged.join(examples, "hash", "left").where(F.col("speakers").isNull() | (F.col("s.kind") != "token"))
     secret = F.struct(F.col("s.start").alias("start"), F.col("s.end").alias("end"), F.col("s.kind").alias("kind"), "repositories", "owners", "live")
     per_row = judged.groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
     return found.select("row", "doc_id").join(per_row, "row", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
