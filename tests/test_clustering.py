@@ -163,3 +163,16 @@ def test_too_few_distinct_points_are_an_error(spark):
     rows = spark.createDataFrame([(1.0, 2.0)] * 5 + [(3.0, 4.0)] * 5, "a double, b double")
     with pytest.raises(ValueError, match="distinct"):
         fit_kmeans(rows, ["a", "b"], 3, signs=[1, 1])
+
+
+@pytest.mark.parametrize("job", [scoring.satisfaction_clusters, scoring.segment_satisfaction])
+def test_request_fits_have_a_model_name_of_their_own(spark, sf001, job):
+    job(spark, sf001)
+    saved = scoring.read_models(spark, scoring.models_root(spark, sf001, job.__name__))
+    assert {r["model_name"] for r in saved.select("model_name").distinct().collect()} == {"satisfaction_requests"}
+
+
+def test_infinite_features_are_a_clear_error(spark):
+    points = spark.createDataFrame([(1.0,), (float("inf"),), (2.0,)], "dur_ms double")
+    with pytest.raises(ValueError, match="finite"):
+        scoring.fit_kmeans(points, ["dur_ms"], 2)

@@ -55,6 +55,26 @@ def test_written_headers_are_the_source_names(spark, tmp_path, sf001):
     assert header.split(",")[1:19] == [h for h, _ in SOURCE_HEADERS]
 
 
+def test_null_is_an_empty_field_and_differs_from_empty_text(spark, sf001, tmp_path):
+    sessions = spark.read.parquet(f"{sf001}/xdr_sessions.parquet").select(*SESSION_COLUMNS).limit(3)
+    sessions = sessions.withColumns({"imei": F.lit(None).cast("string"), "imsi": F.lit(""), "dur_ms": F.lit(None).cast("double")})
+    path = str(tmp_path / "out")
+    write_session_csv(sessions, path)
+    assert not spark.read.text(path).where(F.col("value").contains("\\N")).count()
+    line = spark.read.text(path).where(~F.col("value").startswith("session_id")).first()["value"]
+    assert ',"",' in line and ",," in line
+    key = lambda row: row["session_id"]
+    assert sorted(read_session_csv(spark, path).collect(), key=key) == sorted(sessions.collect(), key=key)
+
+
+@pytest.mark.parametrize("mark", ["NA", "NaN", "null", ""])
+def test_missing_marks_of_raw_exports(spark, tmp_path, mark):
+    header = [h for h, _ in SOURCE_HEADERS] + ["Packet loss (%)"]
+    vals = {h: "4" for h in header} | {"Dur. (ms)": mark, "Packet loss (%)": mark}
+    row = clean_session_csv(spark, _write_text(tmp_path, header, [[vals[h] for h in header]])).first()
+    assert row["dur_ms"] == row["Packet loss (%)"] == 4.0
+
+
 def test_raw_export_with_further_columns(spark, tmp_path):
     header = [h for h, _ in SOURCE_HEADERS] + ["Dur. (ms).1", "Cell name"]
     vals = {h: "2" for h in header} | {"Dur. (ms)": "", "Dur. (ms).1": "", "Cell name": "north"}

@@ -25,16 +25,17 @@ def split_hot_join(
     lookup: DataFrame,
     key: str,
     hot: Sequence,
+    row_id: str,
     how: str = "inner",
 ) -> DataFrame:
     """Join a large table to a one-row-per-key lookup table, spreading hot keys over many tasks.
 
     Both sides are read once.  A hot key's rows are dealt out over SALTS partitions by
-    their content, and its lookup row is repeated for each; other keys join as usual.
+    ``row_id``, and its lookup row is repeated for each; other keys join as usual.
     """
     if not hot:
         return large.join(lookup, key, how)
     is_hot = F.col(key).isin(list(hot))
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*large.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(row_id), F.lit(SALTS)).cast("int")).otherwise(0)
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
     return large.withColumn("__salt", salt).join(lookup.withColumn("__salt", F.explode(salts)), [key, "__salt"], how).drop("__salt")

@@ -173,7 +173,7 @@ def _labelled_sessions(spark: SparkSession, folder: str, version: str, job: str,
         "session_id", KEY, "handset_manufacturer", "experience_score"
     )
     total = eng.agg(F.sum("session_count").alias("n")).first()["n"] or 0
-    pairs = split_hot_join(exp, eng, KEY, hot_keys(eng, KEY, "session_count", int(total)), "inner")
+    pairs = split_hot_join(exp, eng, KEY, hot_keys(eng, KEY, "session_count", int(total)), "session_id")
     ids, names, centres, _ = load_model(centres_table, "satisfaction", version)
     coords = [reorder(c, names, SATISFACTION_FEATURES) for c in centres]
     return pairs.select(

@@ -31,6 +31,8 @@ from xdrlens.sources.models import model_rows, read_models, save_models
 from xdrlens.sources.tables import read_score_requests, read_sessions
 
 DEFAULT_VERSION = "001"
+# Models fitted to score requests; "satisfaction" names those fitted to subscriber-session pairs.
+REQUEST_MODEL = "satisfaction_requests"
 ENG_SCALED = [f + "_scaled" for f in ENGAGEMENT_FEATURES]
 EXP_SCALED = [f + "_scaled" for f in EXPERIENCE_FEATURES]
 
@@ -96,7 +98,7 @@ def satisfaction_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Two satisfaction centres over score pairs at a fixed point; cluster 1 has the larger sum."""
     train = satisfaction_training(read_score_requests(spark, folder))
     fit = fit_kmeans(train, SATISFACTION_FEATURES, 2, id_col="request_id").ordered()
-    save_models(model_rows(spark, "satisfaction", DEFAULT_VERSION, fit), models_root(spark, folder, "satisfaction_clusters"))
+    save_models(model_rows(spark, REQUEST_MODEL, DEFAULT_VERSION, fit), models_root(spark, folder, "satisfaction_clusters"))
     return fit.to_frame(spark)
 
 
@@ -135,7 +137,7 @@ def pair_scores(eng_scored: DataFrame, exp_scored: DataFrame) -> DataFrame:
     """
     total = eng_scored.agg(F.sum("session_count").alias("n")).first()["n"] or 0
     hot = hot_keys(eng_scored, KEY, "session_count", int(total))
-    return split_hot_join(exp_scored, eng_scored, KEY, hot, "inner")
+    return split_hot_join(exp_scored, eng_scored, KEY, hot, "session_id")
 
 
 SCORED_COLUMNS = [
@@ -201,7 +203,7 @@ def segment_satisfaction(spark: SparkSession, folder: str, version: str = DEFAUL
     requests = read_score_requests(spark, folder)
     train = satisfaction_training(requests)
     fit = fit_kmeans(train, SATISFACTION_FEATURES, 2, id_col="request_id").ordered()
-    save_models(model_rows(spark, "satisfaction", version, fit), models_root(spark, folder, "segment_satisfaction"))
+    save_models(model_rows(spark, REQUEST_MODEL, version, fit), models_root(spark, folder, "segment_satisfaction"))
     return label_with(fit, train).select("request_id", KEY, "satisfaction")
 
 

@@ -3,32 +3,34 @@
 Files carry ``session_id``, the 18 source headers and ``delivered_at``.  They
 are read as text and bound to columns by header name, never by position, so
 reordered or extra columns cannot shift values, and identifiers keep every
-digit and leading zero.  NULL is written as ``\\N`` and empty text as an empty field; a field holding a comma or
-quote is quoted, with quotes doubled inside.
+digit and leading zero.  NULL is written as an empty field and empty text as a
+quoted empty field; a field holding a comma or quote is quoted, with quotes
+doubled inside.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xdrlens.functions.csv_fields import MISSING_TOKENS
 from xdrlens.operators.cleaning import drop_non_measures
 from xdrlens.schema import MEASURES, SESSION_COLUMNS, SOURCE_HEADERS
 
 # Timestamps keep all six fractional digits in both directions.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# How NULL is written, so that it differs from empty text.
-NULL_TEXT = "\\N"
+# Stands for a quoted empty field while a file is read; a private-use character that no text holds.
+EMPTY_TEXT = "\ue000"
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_TEXT,
-    "emptyValue": "",
+    "nullValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -49,10 +51,15 @@ def write_session_csv(df: DataFrame, path: str) -> None:
     df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def _measure(field: Column) -> Column:
+    return F.when(~field.isin(EMPTY_TEXT, *MISSING_TOKENS), field.cast("double"))
+
+
 def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = False, leave_out: Sequence[str] = ()) -> DataFrame:
     """Read session CSV files back, binding columns by header name.
 
-    Measures must parse as numbers: a text value raises an error under ANSI
+    An empty field, ``NA``, ``NaN`` and ``null`` are missing measures.  Others must
+    parse as numbers: a text value raises an error under ANSI
     casting rather than turning silently into NULL.  With ``extra_measures``
     every further column is kept as a double measure after the known ones,
     so it can take part in the row median; a dot in its name becomes ``_``.
@@ -62,7 +69,7 @@ def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = Fals
     ``session_id`` rows are numbered (unique, not gapless) in file order, and
     without ``delivered_at`` it is NULL.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).options(inferSchema="false", multiLine="true", emptyValue=EMPTY_TEXT).csv(path)
     raw = drop_non_measures(raw, leave_out)
     known = {h for _, h in file_columns()}
     extra = [c for c in raw.columns if c not in known] if extra_measures else []
@@ -75,11 +82,13 @@ def read_session_csv(spark: SparkSession, path: str, extra_measures: bool = Fals
         if c == "session_id" and h not in raw.columns:
             v = F.monotonically_increasing_id()
         elif c in MEASURES:
-            v = F.nullif(v, F.lit("")).cast("double")
+            v = _measure(v)
         elif c == "session_id":
             v = v.cast("bigint")
         elif c == "delivered_at":
             v = F.to_timestamp_ntz(v, F.lit(TIMESTAMP_FORMAT))
+        else:
+            v = F.when(v == EMPTY_TEXT, "").otherwise(v)
         out.append(v.alias(c))
-    extras = [F.nullif(F.col(f"`{c}`"), F.lit("")).cast("double").alias(c.replace(".", "_")) for c in extra]
+    extras = [_measure(F.col(f"`{c}`")).alias(c.replace(".", "_")) for c in extra]
     return raw.select(*out, *extras).select(*SESSION_COLUMNS, *[c.replace(".", "_") for c in extra])
