@@ -7,6 +7,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from xdrlens.llm import centroids, importance, url_rules
@@ -60,8 +61,8 @@ def test_clusters_match_plain_integers(spark):
 URLS = [
     None, "", "no scheme.net/en/", "http://", "http://Shop.NET/x", "http://net", "http://net/", "http://example.net/en/1", "http://a.b.example.net/en/", "http://badexample.net/en/",
     "http://example.net/EN/1", "http://example.net?/en/", "http://x.example.com/de/?q", "http://example.com/de", "http://my.org/fr/1#t", "http://my.org:80/fr/1", "http://casino-win.example.com/en/",
-    "http://ok.com/Casino/", "http://ok.com/casinos/", "http://ok.com/a?go=poker", "http://ok.com/payday-loans", "http://ok.com/track/x\ny/pixel", "ftp://ok.com/http://spam.net/", "http://" + "a." * 5000 + "net/" + "b" * 50_000,
-    "http://é.com/ſpam/", "http:///net/", "http://ok.com/track-pixel",
+    "http://ok.com/Casino/", "http://ok.com/casinos/", "http://ok.com/a?go=poker", "http://ok.com/payday-loans", "http://ok.com/track/x\ny/1.gif", "ftp://ok.com/http://spam.net/", "http://" + "a." * 5000 + "net/" + "b" * 50_000,
+    "http://é.com/ſpam/", "http:///net/", "http://ok.com/track.gif",
 ]
 
 
@@ -115,3 +116,11 @@ def test_resampling_matches_plain_counts(spark):
     assert len(ranks) > 3
     assert importance.resample(docs.where("false"), docs).count() == 0
     assert importance.resample(docs, docs.where("false")).count() == len(TEXTS)
+
+
+def test_features_of_a_slice_are_those_of_its_texts():
+    texts = pa.array(TEXTS[3:] * 3)
+    for part in (texts, texts.slice(7, 50), texts.slice(120)):
+        found, rows = importance.feature_buckets(part, 10_000)
+        again, same = importance.feature_buckets(pa.array(part.to_pylist()), 10_000)
+        assert (found == again).all() and (rows == same).all()

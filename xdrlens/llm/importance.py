@@ -38,7 +38,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def feature_buckets(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every word and pair of neighbouring words, and the row of the text that holds it."""
-    split = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), BETWEEN_WORDS)
+    own = texts.cast(pa.large_string()).take(pa.array(np.arange(len(texts))))  # ascii_lower misreads slices of longer arrays
+    split = pc.split_pattern_regex(pc.ascii_lower(own), BETWEEN_WORDS)
     words, rows = pc.list_flatten(split), pc.list_parent_indices(split)
     filled = pc.greater(pc.binary_length(words), 0)
     coded, rows = words.filter(filled).dictionary_encode(), rows.filter(filled).to_numpy()

@@ -53,7 +53,7 @@ UNWANTED_RULES = [
         "^casino^", "^poker^", "^bets^", "^betting^", "^jackpot^", "^slots^", "^lottery^",
         "^adult^", "^porn^", "^xxx^", "^sex^", "^escort^",
         "^pills^", "^viagra^", "^cialis^",
-        "^ads^", "^adserver^", "^doubleclick^", "^track^*^pixel^",
+        "^ads^", "^adserver^", "^doubleclick^", "^track^*.gif",
         "^spam^", "^linkfarm^", "^warez^", "^payday^loan",
     )
 ]
@@ -149,7 +149,7 @@ WITH parts AS (
                 WHEN site LIKE '%.org/' AND path LIKE '/fr/%' THEN 'org/fr/'
                 WHEN site LIKE '%.net/' AND path LIKE '/%' THEN 'net/' END AS rule,
            regexp_matches(address, '[^a-z0-9](casino|poker|bets|betting|jackpot|slots|lottery|adult|porn|xxx|sex|escort|pills|viagra|cialis|ads|adserver|doubleclick|spam|linkfarm|warez)([^a-z0-9]|$)')
-           OR regexp_matches(address, '[^a-z0-9]track[^a-z0-9](?s:.*[^a-z0-9])?pixel([^a-z0-9]|$)') OR regexp_matches(address, '[^a-z0-9]payday[^a-z0-9]loan') AS unwanted
+           OR regexp_matches(address, '[^a-z0-9]track[^a-z0-9](?s:.*)[.]gif') OR regexp_matches(address, '[^a-z0-9]payday[^a-z0-9]loan') AS unwanted
     FROM addresses
 )
 SELECT page_id, host, path, rule,
