@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from xdrlens.llm import language, line_dedup, mixing, packing, passages, quality, secrets, shingle_join, toxicity, vector_join
+from xdrlens.llm import components, language, line_dedup, mixing, packing, passages, quality, secrets, shingle_join, toxicity, vector_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, n_words string, score string"
@@ -61,7 +61,7 @@ def test_shingle_join_finds_every_link(docs, texts, part_tokens):
     for i, a in enumerate(sets):
         for j in range(i):
             if a and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
-                vector_join._unite(labels, np.array([i]), np.array([j]))
+                components.unite(labels, np.array([i]), np.array([j]))
     rows = shingle_join.join_similar(docs, 4, 85, log_cells=16, part_tokens=part_tokens).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == [(i, len(s), labels[i]) for i, s in enumerate(sets)]
 
@@ -78,7 +78,7 @@ def test_vector_join_finds_every_link(spark):
     linked = units @ units.T >= 0.9
     np.fill_diagonal(linked, False)
     labels = np.arange(len(usable))
-    vector_join._unite(labels, *np.nonzero(linked))
+    components.unite(labels, *np.nonzero(linked))
     want = {i: (0, i) for i in range(len(vectors))} | {i: (int(n), usable[c]) for i, n, c in zip(usable, linked.sum(1), labels)}
     frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     rows = vector_join.join_vectors(frame, interval_rows=30).collect()
@@ -205,3 +205,17 @@ def test_empty_tables_give_empty_results(spark, docs):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     results = [passages.remove_repeats(none, log_cells=16), shingle_join.join_similar(none, log_cells=16), mixing.mix_sources(none), quality.judge_quality(none), line_dedup.remove_widespread_lines(none), secrets.find_secrets(none), vector_join.join_vectors(vectors)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("parts", [1, 23])
+def test_components_of_chains_hubs_and_random_links(spark, parts):
+    draw = random.Random(parts)
+    links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1400)] + [(i, 5000 - i) for i in range(2000, 2400)]
+    links += [(draw.randrange(6000, 7000), draw.randrange(6000, 7000)) for _ in range(600)] + [(8, 8), (None, 3), (3, None), (0, 1)]
+    labels = np.arange(8000)
+    whole = np.array([pair for pair in links if None not in pair and pair[0] != pair[1]])
+    for a, b in whole:
+        labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
+    draw.shuffle(links)
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(parts)).collect()
+    assert sorted(map(tuple, found)) == [(n, labels[n]) for n in np.unique(whole)]

@@ -110,7 +110,9 @@ def still_possible(sets: DataFrame, percent: int, log_cells: int) -> DataFrame:
             found = (_read_set(packed) for packed in batch.column(2).to_pylist())
             yield batch.filter(pa.array([np.count_nonzero(seen.value.read(own)) >= least_overlap(len(own), percent) for own in found], pa.bool_()))
 
-    return sets.mapInArrow(run, sets.schema)
+    likely = stored(sets.mapInArrow(run, sets.schema))
+    seen.destroy()
+    return likely
 
 
 def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:

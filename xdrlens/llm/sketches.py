@@ -3,7 +3,7 @@
 Every task counts its own keys in a fixed number of cells, and the tasks' sketches
 are added up cell by cell, block by block, on the executors.  A count read from
 the merged sketch is never below the true one, so a filter on it loses nothing.
-The merged sketch has a fixed size and may be sent to every task.
+The merged sketch has a fixed size and may be sent to every task; it travels compressed.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ class Sketch:
     def __init__(self, cells: np.ndarray, log_cells: int, rows: int, bits: bool):
         self.cells, self.log_cells, self.rows, self.bits = cells, log_cells, rows, bits
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"cells": zlib.compress(self.cells, 1)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state | {"cells": np.frombuffer(zlib.decompress(state["cells"]), np.uint8)})
+
     def read(self, keys: np.ndarray) -> np.ndarray:
         """An upper bound of each key's count; with bits, whether it may have been seen twice."""
         found = None
@@ -77,11 +83,11 @@ def sketch_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndar
                 own = np.frombuffer(zlib.decompress(packed), np.uint8)
                 add(sums.setdefault(block, np.zeros(len(own), np.uint8)), own)
         for block, held in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([(held.reshape(2, -1)[1] if bits else held).tobytes()], pa.binary())], ["block", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(held.reshape(2, -1)[1] if bits else held, 1)], pa.binary())], ["block", "cells"])
 
     schema = "block int, cells binary"
     merged = np.zeros(total // 8 if bits else total, np.uint8)
     size = block_cells // 8 if bits else block_cells
     for row in df.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema).collect():
-        merged[row.block * size : (row.block + 1) * size] = np.frombuffer(row.cells, np.uint8)
+        merged[row.block * size : (row.block + 1) * size] = np.frombuffer(zlib.decompress(row.cells), np.uint8)
     return Sketch(merged, log_cells, rows, bits)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xdrlens.llm.components import connected_components
+from xdrlens.llm.components import connected_components, unite
 from xdrlens.llm.tables import stored
 from xdrlens.sources.tables import table_path
 
@@ -149,18 +149,6 @@ def near_intervals(intervals: DataFrame, reach: float) -> DataFrame:
     return pairs
 
 
-def _unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked rows a common label, the smallest among them."""
-    while len(a):
-        apart = labels[a] != labels[b]
-        a, b = a[apart], b[apart]
-        root = np.arange(len(labels))
-        np.minimum.at(root, np.maximum(labels[a], labels[b]), np.minimum(labels[a], labels[b]))
-        while (root[root] != root).any():
-            root = root[root]
-        labels[:] = root[labels]
-
-
 def compare_intervals(left: np.ndarray, right: np.ndarray | None, weights: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Link counts and common labels of the rows of two intervals of unit vectors, or of one with itself.
 
@@ -189,7 +177,7 @@ def compare_intervals(left: np.ndarray, right: np.ndarray | None, weights: np.nd
             if a != b:
                 counts[slice(*b)] += weights[slice(*a)] @ linked
             i, j = np.nonzero(linked)
-            _unite(labels, i + a[0], j + b[0])
+            unite(labels, i + a[0], j + b[0])
     return counts, labels
 
 
