@@ -153,6 +153,14 @@ def test_short_pages_lose_a_long_licence_and_copies_stay_whole(spark):
     assert got == {i: (t.split("\n")[0], 6) if i < 100 else (t, 0) for i, t, _ in rows}
 
 
+def test_pages_of_boilerplate_alone_are_emptied_and_null_sites_do_not_count(spark):
+    rows = [(i, f"page {i} has its own words {i * 7} about topic{i}\nSubscribe to our newsletter today", f"s{i}") for i in range(10)]
+    rows += [(50, "Subscribe to our newsletter today", "s1")]
+    rows += [(60 + i, f"story{i} told by teller{i}\nonly nine sites hold this line", f"s{i}" if i < 9 else None) for i in range(12)]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: (t, 0) if i >= 60 else ("", 1) if i == 50 else (t.split("\n")[0], 1) for i, t, _ in rows}
+
+
 def test_secrets_of_one_owner_are_told_from_copied_examples(spark):
     # All credentials are made up for this test.
     key, shared = "AKIA" + "Q7" * 8, "password = 'example123'"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from xdrlens.llm.tables import stored
+from xdrlens.llm.tables import discard, stored
 
 LINKS_AT_ONCE = 1 << 20
 
@@ -84,6 +84,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links.where("a != b").select("a", "b").mapInArrow(_own_stars, links.select("a", "b").schema))
     while not _only_stars(links):
         moved = _smaller_to_smallest(_larger_to_smallest(links))
-        links = stored(moved.mapInArrow(_own_stars, moved.schema))
+        before, links = links, stored(moved.mapInArrow(_own_stars, moved.schema))
+        discard(before)
     leaves = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return leaves.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

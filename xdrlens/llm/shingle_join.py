@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from xdrlens.llm.components import connected_components
 from xdrlens.llm.sketches import sketch_keys
-from xdrlens.llm.tables import read_documents, stored
+from xdrlens.llm.tables import discard, read_documents, stored
 from xdrlens.llm.words import row_slices, run_hashes, word_hashes
 
 PART_TOKENS = 1 << 17
@@ -218,7 +218,9 @@ def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) ->
         side.select("group", "part", F.col("slice").cast("int").alias("slice"), "id", "joined", F.lit(member).alias("member"), F.lit(not member).alias("query")) for side, member in ((members, True), (queries, False))
     ]
     far = both[0].unionByName(both[1]).join(sets.select("id", "tokens"), "id").groupBy("group", "part", "slice").applyInPandas(opened, f"a {kind}, b {kind}")
-    return connected_components(near.unionByName(far))
+    linked = connected_components(near.unionByName(far))
+    discard(rare, sized, placed, near, known, wanted)
+    return linked
 
 
 def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, log_cells: int = SKETCH_LOG_CELLS, part_tokens: int = PART_TOKENS) -> DataFrame:
@@ -231,7 +233,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, log_cells: i
     sets = likely.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "doc_id").alias("tokens"))
     sets = stored(sets.withColumn("n", F.length("tokens") / 8))
     joined = link_sets(sets.select("id", "n", "tokens"), percent, part_tokens)
-    moved = sets.join(joined, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component"))
+    moved = stored(sets.join(joined, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component")))
+    discard(likely, sets)
     return listed.join(moved, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
