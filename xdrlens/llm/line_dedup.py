@@ -5,14 +5,11 @@ the sites, one per line hash, merge by aggregation, so a line that fills a third
 of the corpus is one small row per task.  Lines whose estimate lies near the
 threshold are counted exactly before the decision.
 
-The lines of a much copied article are widespread too, but they stand in copies only.
-So spread is measured once over all documents, which names candidates, and once more
-over the documents with content of their own beside the candidates.  A line that is
-widespread there is boilerplate and goes everywhere.  Copies with changed words bring no
-content of their own: a line counts as known if two of its three longest words stand
-together among the longest of a candidate.
-
-All of this works on hashes.  Texts move once, to meet the lines that they lose.
+A document that consists of such lines and hardly any words of its own is mostly a
+copy of another document, not a page with boilerplate around its own content.  Its lines
+stay, for near-duplicate removal to decide on, except those that are boilerplate elsewhere:
+lines on enough sites and for the greater part in documents with words of their own.  Words
+are compared in pairs, so that a copied line with a changed word does not pass for new content.
 
 Defined cases: a null site counts as no site, a null text stays null, blank lines
 are never removed, repeated rows are treated alike, an empty table stays empty.
@@ -31,16 +28,9 @@ SKETCH_LG_K = 10
 COPY_OWN_SHARE = 0.08
 
 
-def _trimmed_lines(text: Column) -> Column:
-    """The lines of a text without outer blanks; null for a blank line."""
-    return F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(WORD_PATTERN), F.trim(F.regexp_replace(line, r"[\t\r]", " "))))
-
-
-def _marks(line: Column) -> Column:
-    """Hashes of the pairs among a line's three longest words, or of the line itself if it has fewer."""
-    longest = F.slice(F.sort_array(F.transform(F.array_distinct(F.split(line, " ")), lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))), asc=False), 1, 3)
-    pairs = F.transform(F.array(longest), lambda l: F.array(*[F.xxhash64(l[a]["word"], l[b]["word"]) for a, b in ((0, 1), (0, 2), (1, 2))]))[0]
-    return F.when(F.size(longest) == 3, pairs).otherwise(F.array(F.xxhash64(line)))
+def _line_hashes(text: Column) -> Column:
+    """A hash per line without its outer blanks; null for a blank line."""
+    return F.transform(F.split(text, "\n"), lambda line: F.when(line.rlike(WORD_PATTERN), F.xxhash64(F.trim(F.regexp_replace(line, r"[\t\r]", " ")))))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, lg_k: int = SKETCH_LG_K) -> DataFrame:
@@ -54,44 +44,63 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, lg_k: int = S
     return likely.where(~near).select("line").unionByName(exact.where(F.col("count") >= min_sites).select("line"))
 
 
-def copied_documents(lines: DataFrame, hits: DataFrame, own_share: float = COPY_OWN_SHARE) -> DataFrame:
-    """Keys of documents with at most ``own_share`` of their characters outside lines like those of ``hits``.
+def _word_pairs(line: Column) -> Column:
+    """Hashes of a line's neighbouring words; of the word itself if there is only one."""
+    words = F.regexp_extract_all(line, F.lit(WORD_PATTERN), F.lit(0))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 2)))
+
+
+def copied_documents(docs: DataFrame, widespread: DataFrame, own_share: float = COPY_OWN_SHARE) -> DataFrame:
+    """Keys of rows (__key, text) with at most ``own_share`` of their word pairs outside the ``widespread`` lines' pairs."""
+    parts = docs.select("__key", F.explode(F.arrays_zip(F.split("text", "\n").alias("words"), _line_hashes(F.col("text")).alias("line"))).alias("p")).select("__key", "p.*")
+    marked = parts.where("line is not null").join(widespread.withColumn("shared", F.lit(True)), "line", "left")
+    pairs = marked.select("__key", F.coalesce("shared", F.lit(False)).alias("shared"), F.explode(_word_pairs(F.col("words"))).alias("pair"))
+    pairs = stored(pairs.groupBy("__key", "pair").agg(F.max("shared").alias("shared")))
+    known = pairs.where("shared").select("pair").distinct()
+    own = pairs.where("not shared").join(known, "pair", "left_anti").groupBy("__key").agg(F.count(F.lit(1)).alias("own"))
+    total = pairs.groupBy("__key").agg(F.count(F.lit(1)).alias("total"))
+    return total.join(own, "__key", "left").where(F.coalesce("own", F.lit(0)) <= own_share * F.col("total")).select("__key")
 
-    Both tables have rows (__key, line, chars, marks); ``hits`` are those of ``lines`` that are widespread.
+
+def lines_to_cut(hits: DataFrame, copies: DataFrame, min_sites: int) -> DataFrame:
+    """Rows (__key, __hits): the lines that each document loses, from rows (__key, site, line) of widespread lines.
+
+    Documents in ``copies`` lose only lines that are boilerplate in others.
     """
-    known = hits.select(F.explode("marks").alias("mark")).distinct().withColumn("known", F.lit(True))
-    marked = lines.join(hits.select("__key").distinct(), "__key", "left_semi").select("__key", "line", "chars", F.explode("marks").alias("mark"))
-    judged = marked.join(known, "mark", "left").groupBy("__key", "line").agg(F.max("chars").alias("chars"), F.max("known").alias("known"))
-    own = F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("chars"))), F.lit(0))
-    return judged.groupBy("__key").agg(own.alias("own"), F.sum("chars").alias("chars")).where(F.col("own") <= own_share * F.col("chars")).select("__key")
+    marked = hits.join(copies.withColumn("copy", F.lit(True)), "__key", "left")
+    others = marked.where("copy is null")
+    shares = marked.groupBy("line").agg((2 * F.count_if(F.col("copy").isNull()) >= F.count(F.lit(1))).alias("mostly")).where("mostly").select("line")
+    boilerplate = widespread_lines(others.select("line", "site"), min_sites).join(shares, "line").withColumn("everywhere", F.lit(True)).select("line", "everywhere")
+    lost = marked.join(boilerplate, "line", "left").where("copy is null or everywhere")
+    return lost.groupBy("__key").agg(F.collect_set("line").alias("__hits"))
 
 
 def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """Cut widespread lines from ``text``; add ``n_lines`` and ``n_removed``."""
+    """Cut widespread lines from ``text``; add ``n_lines`` and ``n_removed``.
+
+    Copies of other documents, see ``copied_documents``, keep the lines that they share with these alone.
+    """
     own = row_key("doc_id", "text").alias("__key")
-    line = F.explode(F.array_distinct(_trimmed_lines(F.col("text")))).alias("held")
-    held = docs.select(own, F.col(site).alias("site"), line).where("held is not null")
-    lines = stored(held.select("__key", "site", F.xxhash64("held").alias("line"), F.length("held").alias("chars"), _marks(F.col("held")).alias("marks")))
-    likely = stored(lines.join(widespread_lines(lines.select("line", "site"), min_sites), "line"))
-    copies = copied_documents(lines, likely)
-    found = widespread_lines(likely.join(copies, "__key", "left_anti").select("line", "site"), min_sites)
-    hits = stored(likely.join(found, "line").groupBy("__key").agg(F.collect_set("line").alias("__hits")))
-    discard(lines, likely)
-
-    parts = F.arrays_zip(F.split("text", "\n").alias("line"), F.transform(_trimmed_lines(F.col("text")), lambda x: F.when(x.isNotNull(), F.xxhash64(x))).alias("hash"))
-    is_hit = lambda part: F.coalesce(F.array_contains(F.col("__hits"), part["hash"]), F.lit(False))
-    kept = F.filter(parts, lambda p: ~is_hit(p))
-    # Merged at every size: how many texts lose lines grows with the corpus.
-    joined = docs.withColumn("__key", own).join(hits.hint("merge"), "__key", "left")
+    keyed = docs.withColumn("__key", own)
+    split = F.transform(F.split("text", "\n"), F.length)
+    lines = docs.where(F.col("text").isNotNull()).select(own, F.col(site).alias("site"), F.length("text").alias("chars"), F.explode(F.arrays_zip(_line_hashes(F.col("text")).alias("line"), split.alias("length"))).alias("l"))
+    lines = stored(lines.select("__key", "site", "chars", "l.*").where("line is not null"))
+    found = stored(widespread_lines(lines.select("line", "site"), min_sites))
+    hits = stored(lines.join(found, "line"))
+    mostly = hits.groupBy("__key").agg(F.max("chars").alias("chars"), F.sum("length").alias("shared")).where("2 * shared > chars").select("__key")
+    # Texts are merged with keys at every size: how many documents hold such lines grows with the corpus.
+    texts = stored(keyed.select("__key", "text").join(mostly.hint("merge"), "__key", "left_semi").dropDuplicates(["__key"]))
+    lost = stored(lines_to_cut(hits.select("__key", "site", "line").distinct(), copied_documents(texts, found), min_sites))
+    discard(lines, hits, found, texts)
+
+    parts = F.arrays_zip(F.split("text", "\n").alias("line"), _line_hashes(F.col("text")).alias("hash"))
+    kept = F.filter(parts, lambda part: ~F.coalesce(F.array_contains(F.col("__hits"), part["hash"]), F.lit(False)))
+    left = F.when(F.col("__hits").isNotNull(), F.transform(kept, lambda part: part["line"]))
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
-    cut = joined.withColumn("__kept", F.when(F.col("__hits").isNotNull(), kept))
+    cut = keyed.join(lost.hint("merge"), "__key", "left").withColumns({"n_lines": n_lines, "__left": left})
     return cut.withColumns(
-        {
-            "n_lines": n_lines,
-            "n_removed": F.coalesce(n_lines - F.size("__kept"), F.lit(0)).cast("long"),
-            "text": F.coalesce(F.array_join(F.transform("__kept", lambda p: p["line"]), "\n"), "text"),
-        }
-    ).drop("__key", "__hits", "__kept")
+        {"n_removed": F.coalesce(F.col("n_lines") - F.size("__left"), F.lit(0)).cast("long"), "text": F.coalesce(F.array_join("__left", "\n"), "text")}
+    ).drop("__key", "__hits", "__left")
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:

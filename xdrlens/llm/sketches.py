@@ -52,10 +52,7 @@ def sketch_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndar
     """
     total = rows << log_cells
     block_cells = min(BLOCK_CELLS, 1 << log_cells)
-
-    def pack(own: np.ndarray) -> bytes:
-        """A block's counts; with bits, what was seen at all and what was seen again."""
-        return zlib.compress(np.concatenate([np.packbits(own > 0), np.packbits(own > 1)]) if bits else own, 1)
+    size = block_cells // 8 if bits else block_cells
 
     def add(held: np.ndarray, own: np.ndarray) -> None:
         if bits:
@@ -65,16 +62,28 @@ def sketch_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndar
         else:
             held += np.minimum(own, 255 - held)
 
+    def note(cells: np.ndarray, at: np.ndarray, times: np.ndarray) -> None:
+        """Count keys in cells; with bits, ``cells`` has a row for what was seen and one for what was seen again."""
+        if not bits:
+            cells[0, at] = np.minimum(cells[0, at] + times, 255)
+            return
+        mask = np.uint8(128) >> (at & 7).astype(np.uint8)
+        places, starts = np.unique(at >> 3, return_index=True)
+        if len(places):
+            once, twice = np.bitwise_or.reduceat(mask, starts), np.bitwise_or.reduceat(np.where(times > 1, mask, np.uint8(0)), starts)
+            cells[1, places] |= twice | (cells[0, places] & once)
+            cells[0, places] |= once
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(total, np.uint8)
+        cells = np.zeros((2, total // 8) if bits else (1, total), np.uint8)
         for batch in batches:
             for found in keys(batch):
                 for row in range(rows):
-                    at, times = np.unique(key_cells(found, log_cells, row), return_counts=True)
-                    cells[at] = np.minimum(cells[at] + times, 255)
-        for block, own in enumerate(cells.reshape(-1, block_cells)):
-            if own.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([pack(own)], pa.binary())], ["block", "cells"])
+                    note(cells, *np.unique(key_cells(found, log_cells, row), return_counts=True))
+        for block in range(total // block_cells):
+            own = cells[:, block * size : (block + 1) * size]
+            if own[0].any():
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(np.ascontiguousarray(own), 1)], pa.binary())], ["block", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -87,7 +96,6 @@ def sketch_keys(df: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.ndar
 
     schema = "block int, cells binary"
     merged = np.zeros(total // 8 if bits else total, np.uint8)
-    size = block_cells // 8 if bits else block_cells
     for row in df.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema).collect():
         merged[row.block * size : (row.block + 1) * size] = np.frombuffer(zlib.decompress(row.cells), np.uint8)
     return Sketch(merged, log_cells, rows, bits)
