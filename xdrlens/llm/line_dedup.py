@@ -82,9 +82,10 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
     """
     own = row_key("doc_id", "text").alias("__key")
     keyed = docs.withColumn("__key", own)
-    split = F.transform(F.split("text", "\n"), F.length)
-    lines = docs.where(F.col("text").isNotNull()).select(own, F.col(site).alias("site"), F.length("text").alias("chars"), F.explode(F.arrays_zip(_line_hashes(F.col("text")).alias("line"), split.alias("length"))).alias("l"))
-    lines = stored(lines.select("__key", "site", "chars", "l.*").where("line is not null"))
+    found = F.arrays_zip(_line_hashes(F.col("text")).alias("line"), F.transform(F.split("text", "\n"), F.length).alias("length"))
+    # Hashed and measured before lines are made rows of their own, so each text is read once.
+    measured = docs.where(F.col("text").isNotNull()).select(own, F.col(site).alias("site"), F.length("text").alias("chars"), found.alias("lines"))
+    lines = stored(measured.select("__key", "site", "chars", F.inline("lines")).where("line is not null"))
     found = stored(widespread_lines(lines.select("line", "site"), min_sites))
     hits = stored(lines.join(found, "line"))
     mostly = hits.groupBy("__key").agg(F.max("chars").alias("chars"), F.sum("length").alias("shared")).where("2 * shared > chars").select("__key")

@@ -10,7 +10,8 @@ were, and the words taken from a source miss its target by at most half a docume
 Documents meet in blocks of a few hundred, spread by hash, so a source that
 holds a third of all rows is many blocks.  The one undecided document of each
 block goes on to the next round, until every source has one left, which takes
-the nearest whole number.
+the nearest whole number.  A source's largest documents are decided first, and the
+others make up for the words by which those miss their share.
 
 Defined cases: a null source is a source of its own, ordered last.  A document
 without words takes no part and gives no words.  Repeated rows are drawn one by
@@ -19,12 +20,15 @@ one.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xdrlens.llm.tables import WORD_PATTERN, read_documents, row_key, stored
+from xdrlens.operators.ordering import global_position
 
 BLOCK_ROWS = 256
+# Documents of more than so many times their source's mean size are decided first.
+LARGE = 4
 
 
 def source_targets(sources: DataFrame, total: float | None = None, max_repeats: float = 3.0) -> DataFrame:
@@ -93,7 +97,7 @@ def _settle_block(rows: Column, seed: int) -> Column:
         )
 
     start = F.struct(F.slice(rows, 1, 0).alias("settled"), rows[0].alias("carried"))
-    return F.aggregate(F.slice(rows, 2, BLOCK_ROWS * 1024), start, step)
+    return F.aggregate(F.slice(rows, F.lit(2), F.size(rows)), start, step)
 
 
 def round_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
@@ -140,17 +144,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, max_repeats:
     the source), copies, and taken (words taken, copies counted).
     """
     sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")))
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     if weights is None:
-        place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-        sources = sources.withColumn("weight", ((place - 1) % 3 + 1).cast("double"))
+        placed = global_position(sources, [F.col("source").asc_nulls_last()], "place")
+        sources = placed.withColumn("weight", (F.col("place") % 3 + 1).cast("double")).drop("place")
     else:
         given = weights.select(F.col("source").alias("given"), F.col("weight").cast("double"))
         sources = sources.join(given, F.col("source").eqNullSafe(F.col("given")), "left").drop("given").fillna(0.0, ["weight"])
     targets = source_targets(stored(sources), max_repeats=max_repeats).drop("weight").withColumnRenamed("source", "of_source")
     fraction = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     wanted = sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source").withColumn("copies", fraction)
-    return round_copies(wanted, seed).withColumn("taken", F.col("copies") * F.col("size"))
+    large = F.col("size") > LARGE * F.col("mean_size")
+    first = stored(round_copies(wanted.where(large), seed))
+    missed = F.sum((fraction - F.col("copies")) * F.col("size"))
+    misses = first.groupBy(F.col("source").alias("of_source")).agg(missed.alias("missed"), F.sum("size").alias("large_size"))
+    rest = wanted.where(~large).join(misses, F.col("source").eqNullSafe(F.col("of_source")), "left")
+    made_up = F.coalesce(F.col("missed") / F.nullif(F.col("source_size") - F.col("large_size"), F.lit(0)), F.lit(0.0))
+    copies = F.greatest(F.lit(0.0), F.least(F.lit(float(max_repeats)), F.col("copies") + made_up))
+    rest = rest.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(F.col("copies"))).select(*wanted.columns)
+    taken = first.unionByName(round_copies(rest, seed))
+    return taken.drop("mean_size").withColumn("taken", F.col("copies") * F.col("size"))
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, max_repeats: float = 3.0, seed: int = 17) -> DataFrame:

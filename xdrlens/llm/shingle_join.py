@@ -199,7 +199,8 @@ def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) ->
     opened, part = _open_group(percent), lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col("parts"))
     inside = placed.where("parts is not null").select("id", "group", part(1).alias("part"))
     inside = inside.unionByName(placed.where("parts > 1").select("id", "group", (-1 - part(2)).alias("part")))
-    rows = inside.join(sets, "id").select("group", "part", "id", "tokens", F.col("id").alias("joined"), F.lit(True).alias("member"), F.lit(True).alias("query"))
+    # Merged at every size: the ids to compare grow with the corpus, like the sets.
+    rows = sets.join(inside.hint("merge"), "id").select("group", "part", "id", "tokens", F.col("id").alias("joined"), F.lit(True).alias("member"), F.lit(True).alias("query"))
     near = stored(rows.groupBy("group", "part").applyInPandas(opened, f"a {kind}, b {kind}"))
     joined = connected_components(near)
 
@@ -217,7 +218,7 @@ def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) ->
     both = [
         side.select("group", "part", F.col("slice").cast("int").alias("slice"), "id", "joined", F.lit(member).alias("member"), F.lit(not member).alias("query")) for side, member in ((members, True), (queries, False))
     ]
-    far = both[0].unionByName(both[1]).join(sets.select("id", "tokens"), "id").groupBy("group", "part", "slice").applyInPandas(opened, f"a {kind}, b {kind}")
+    far = sets.select("id", "tokens").join(both[0].unionByName(both[1]).hint("merge"), "id").select(*both[0].columns, "tokens").groupBy("group", "part", "slice").applyInPandas(opened, f"a {kind}, b {kind}")
     linked = connected_components(near.unionByName(far))
     discard(rare, sized, placed, near, known, wanted)
     return linked
