@@ -27,54 +27,70 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xdrlens.llm.tables import read_documents, stored
+from xdrlens.llm.words import row_slices
 
 GROUP_ROWS = 8192
 CACHED_WORDS = 1_000_000
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_PLAIN = re.compile(rb"[a-z\xc3\xa0-\xbf]+[.,]?")
+TEXT_BYTES = 1 << 22
+_PLAIN = re.compile(rb"([a-z\xc3\xa0-\xbf]+)([.,]?)")
 
 
-class WordTokens(dict):
-    """Ids of words as little-endian uint32 bytes, for a tokenizer that drops blanks and lowers case."""
+class WordTokens:
+    """Ids of words as little-endian uint32 bytes, for a byte-level tokenizer that drops blanks and lowers case."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.mark = self._ids(["|"])[0]
+        self.known: dict[bytes, bytes] = {}
+        # Words of plain letters stay whole, so they need no more than the blanks between them.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends = {b"": b"", **{mark: self._ids(self.tokenizer, [mark.decode()])[0].tobytes() for mark in (b".", b",")}}
+        self.between = self._ids(self.plain, ["|"])[0][0]
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
         """Tokenize new words, many to a call with a mark between them."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = [w for w in words if w not in self]
-        plain = [w for w in new if b"|" not in w and _PLAIN.fullmatch(w)]
-        for start in range(0, len(plain), 256):
-            part = plain[start : start + 256]
-            ids = self._ids([" | ".join(w.decode() for w in part)])[0]
-            cuts = np.flatnonzero(ids == self.mark[0])
-            for word, own in zip(part, np.split(ids, cuts), strict=True):
-                self[word] = (own[1:] if own.size and own[0] == self.mark[0] else own).tobytes()
-        rest = [w for w in new if w not in self]
-        for word, own in zip(rest, self._ids([w.decode() for w in rest]), strict=True):
-            self[word] = own.tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = set(words).difference(self.known)
+        ended = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
+        stems = list({stem for stem, _ in ended.values()}.difference(self.known))
+        for start in range(0, len(stems), 512):
+            part = stems[start : start + 512]
+            ids = self._ids(self.plain, [b" | ".join(part).decode()])[0]
+            marks, packed = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
+            for word, begin, end in zip(part, [0, *(m + 4 for m in marks)], [*marks, len(packed)], strict=True):
+                self.known[word] = packed[begin:end]
+        for word, (stem, end) in ended.items():
+            if end:
+                self.known[word] = self.known[stem] + self.ends[end]
+        rest = list(new.difference(ended))
+        for word, own in zip(rest, self._ids(self.tokenizer, [w.decode() for w in rest]), strict=True):
+            self.known[word] = own.tobytes()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
-        split = [(t or "").encode("utf-8", "replace").translate(_LOWER).split() for t in texts]
-        self.learn(set().union(*split))
-        out = [b"".join(map(self.__getitem__, words)) for words in split]
-        for i, text in enumerate(texts):
-            if text and "<|" in text:  # strings of special tokens are case-sensitive
-                out[i] = self._ids([text])[0].tobytes()
+        whole = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))  # ascii_lower misreads slices
+        split = pc.ascii_split_whitespace(pc.ascii_lower(whole))
+        words = split.flatten().cast(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn(distinct)
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[np.frombuffer(split.buffers()[1], np.int32 if pa.types.is_list(split.type) else np.int64, len(split) + 1)]
+        packed = memoryview(ids.buffers()[2] or b"")
+        out = [bytes(packed[begin:end]) for begin, end in zip(places.tolist(), places[1:].tolist())]
+        for i in np.flatnonzero(pc.match_substring(whole, "<|").to_numpy(zero_copy_only=False)):
+            out[i] = self._ids(self.tokenizer, [whole[i].as_py()])[0].tobytes()  # strings of special tokens are case-sensitive
         return out
 
 
@@ -96,10 +112,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end
         if key not in _tokens:
             _tokens[key] = WordTokens(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in row_slices(batch, 1, TEXT_BYTES):
                 rows, fields, ids = [], ([], [], [], []), []
-                for row, own in enumerate(_tokens[key].encode(part.column(1).to_pylist())):
+                for row, own in enumerate(_tokens[key].encode(part.column(1))):
                     own += end
                     for piece, start in enumerate(range(0, len(own), size)):
                         held = own[start : start + size]
