@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from xdrlens.plans import reference_sql as R
-from xdrlens.plans import ingest, saved_models, scoring, sessions
+from xdrlens.plans import audits, ingest, saved_models, scoring, sessions
 
 CASES = [
     ("clean_sessions", sessions.clean_sessions, R.CLEAN_SESSIONS_SQL, "session_id"),
@@ -40,6 +40,8 @@ CASES = [
     ("experience_cluster_share_by_handset", saved_models.experience_cluster_share_by_handset, R.EXPERIENCE_SHARE_BY_MAKER_SQL, ["handset_manufacturer", "cluster"]),
     ("score_sessions_with_saved_models", saved_models.score_sessions_with_saved_models, R.SESSION_SATISFACTION_SQL, "session_id"),
     ("late_records_report", sessions.late_records_report, R.LATE_RECORDS_SQL, "delivery_day"),
+    ("engagement_at_request_time", audits.engagement_at_request_time, R.ENGAGEMENT_AT_REQUEST_SQL, "request_id"),
+    ("flag_outlier_sessions", audits.flag_outlier_sessions, R.OUTLIER_SESSIONS_SQL, ["session_id", "measure"]),
     ("load_sessions", ingest.load_sessions, R.LOADED_SESSIONS_SQL, ["file_name", "line_no"]),
     ("quarantine_bad_lines", ingest.quarantine_bad_lines, R.QUARANTINED_LINES_SQL, ["file_name", "line_no"]),
     ("csv_load_summary", ingest.csv_load_summary, R.EXPORT_LOAD_SUMMARY_SQL, "file_name"),

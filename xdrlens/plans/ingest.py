@@ -14,7 +14,8 @@ from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import MEASURES, SESSION_COLUMNS
 from xdrlens.sources.csv_files import read_session_csv, write_session_csv
 from xdrlens.sources.export_lines import bind_columns, classified_lines, load_summary
-from xdrlens.sources.tables import read_export_lines
+from xdrlens.sources.open_exports import classified_records, file_headers, filled_measures, read_export_files, rejected_lines
+from xdrlens.sources.tables import OPEN_EXPORT_LINES, read_export_lines, read_table
 
 
 def _rejected(classified: DataFrame) -> DataFrame:
@@ -47,6 +48,23 @@ def clean_session_csv(spark: SparkSession, path: str, not_measures: Sequence[str
     return impute_row_median(sessions, [*MEASURES, *[c for c in sessions.columns if c not in SESSION_COLUMNS]])
 
 
+def clean_open_exports(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every measure of raw CSV exports with differing columns, missing ones filled with their record's median.
+
+    Reads the table of export lines, or the CSV files under ``path``.  Writes the cleaned
+    measures and, beside them, rejected lines and files with the reason.
+    """
+    lines = read_table(spark, folder, OPEN_EXPORT_LINES) if path is None else read_export_files(spark, path)
+    headers = file_headers(lines)
+    records = classified_records(lines, headers)
+    output_dir(spark, folder, "clean_open_exports")  # settles the shared folder before both writes use it
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        measures = pool.submit(stage, filled_measures(records), folder, "clean_open_exports", "measures")
+        quarantine = pool.submit(stage, rejected_lines(records, headers), folder, "clean_open_exports", "quarantine")
+        quarantine.result()
+        return measures.result()
+
+
 def csv_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: lines loaded, quarantined and blank, and header flags."""
     return load_summary(read_export_lines(spark, folder))

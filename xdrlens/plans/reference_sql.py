@@ -71,6 +71,26 @@ SELECT msisdn,
   count(dur_ms) AS session_count
 FROM filled WHERE msisdn IS NOT NULL GROUP BY msisdn"""
 
+ENGAGEMENT_AT_REQUEST_SQL = f"""WITH {FILLED_SESSIONS_CTE}
+SELECT r.request_id, r.msisdn, r.requested_at,
+  coalesce(sum(f.dur_ms), 0.0) AS dur_ms,
+  coalesce(sum(f.total_dl_bytes + f.total_ul_bytes), 0.0) AS total_traffic,
+  count(f.dur_ms) AS session_count,
+  max(f.delivered_at) AS last_delivered_at
+FROM score_requests r LEFT JOIN filled f ON f.msisdn = r.msisdn AND f.delivered_at <= r.requested_at
+GROUP BY r.request_id, r.msisdn, r.requested_at"""
+
+OUTLIER_SESSIONS_SQL = f"""WITH positive AS (
+  UNPIVOT (SELECT session_id, msisdn AS key, {_LIST} FROM xdr_sessions) ON {_LIST} INTO NAME measure VALUE value
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY measure ORDER BY value) AS place, count(*) OVER (PARTITION BY measure) AS n
+  FROM positive WHERE value > 0 AND NOT isnan(value)
+), quartiles AS (
+  SELECT measure, min(value) FILTER (place * 4 >= n) AS q1, min(value) FILTER (place * 4 >= 3 * n) AS q3 FROM placed GROUP BY measure
+)
+SELECT session_id, measure, key AS msisdn, value, q3 * pow(q3 / q1, 3) AS upper_limit
+FROM placed JOIN quartiles USING (measure) WHERE value > q3 * pow(q3 / q1, 3)"""
+
 ENGAGEMENT_NORMS_SQL = f"""WITH {FILLED_SESSIONS_CTE},{ENGAGEMENT_CTE}
 SELECT sqrt(sum(dur_ms * dur_ms)) AS dur_ms_norm,
   sqrt(sum(total_traffic * total_traffic)) AS total_traffic_norm,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SESSIONS = "xdr_sessions"
 EXPORT_LINES = "session_csv_lines"
+OPEN_EXPORT_LINES = "open_csv_lines"
 MODEL_CENTRES = "model_centres"
 SCORE_REQUESTS = "score_requests"
 
