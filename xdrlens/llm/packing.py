@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xdrlens.llm.tables import read_documents, stored
-from xdrlens.llm.words import row_slices
+from xdrlens.llm.words import keep_in_worker, row_slices
 
 GROUP_ROWS = 8192
 CACHED_WORDS = 1_000_000
@@ -60,8 +60,8 @@ class WordTokens:
 
     def learn(self, words: list[bytes]) -> None:
         """Tokenize new words, many to a call with a mark between them."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        if len(self.known) > CACHED_WORDS:  # common words stand in any part of the corpus, so also in this one
+            self.known = {w: self.known[w] for w in words if w in self.known}
         new = set(words).difference(self.known)
         ended = {w: m.groups() for w in new if (m := _PLAIN.fullmatch(w))}
         stems = list({stem for stem, _ in ended.values()}.difference(self.known))
@@ -94,9 +94,6 @@ class WordTokens:
         return out
 
 
-_tokens: dict[int, WordTokens] = {}
-
-
 def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
     """Ids of each document and ``end_id``, cut into pieces of ``max_tokens``.
 
@@ -108,13 +105,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end
     end, size = np.uint32(end_id).tobytes(), 4 * max_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(definition)
-        if key not in _tokens:
-            _tokens[key] = WordTokens(definition)
+        tokens = keep_in_worker(definition, lambda: WordTokens(definition))
         for batch in batches:
             for part in row_slices(batch, 1, TEXT_BYTES):
                 rows, fields, ids = [], ([], [], [], []), []
-                for row, own in enumerate(_tokens[key].encode(part.column(1))):
+                for row, own in enumerate(tokens.encode(part.column(1))):
                     own += end
                     for piece, start in enumerate(range(0, len(own), size)):
                         held = own[start : start + size]

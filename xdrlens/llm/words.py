@@ -6,7 +6,7 @@ bytes alone, so equal words have equal hashes in every task of every run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +21,29 @@ _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_kept: dict[str, object] = {}
+
+
+def keep_in_worker(name: str, build: Callable[[], object]) -> object:
+    """What ``build`` makes, kept for later tasks of this process until they want something of another name.
+
+    Workers run the tasks of all jobs in turn, so each keeps only one such object.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = build()
+    return _kept[name]
 
 
 def _base_powers(count: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
-    if len(_powers[0]) < count:
+    powers = keep_in_worker("powers", lambda: [np.ones(1, np.uint64), np.ones(1, np.uint64)])
+    if len(powers[0]) < count:
         for i, base in enumerate((_BASE, _BASE_INVERSE)):
             factors = np.full(count, base, np.uint64)
             factors[0] = 1
-            _powers[i] = np.cumprod(factors, dtype=np.uint64)
-    return _powers
+            powers[i] = np.cumprod(factors, dtype=np.uint64)
+    return powers
 
 
 def mix(values: np.ndarray) -> np.ndarray:
