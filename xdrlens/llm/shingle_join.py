@@ -219,8 +219,9 @@ def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) ->
         side.select("group", "part", F.col("slice").cast("int").alias("slice"), "id", "joined", F.lit(member).alias("member"), F.lit(not member).alias("query")) for side, member in ((members, True), (queries, False))
     ]
     far = sets.select("id", "tokens").join(both[0].unionByName(both[1]).hint("merge"), "id").select(*both[0].columns, "tokens").groupBy("group", "part", "slice").applyInPandas(opened, f"a {kind}, b {kind}")
+    far = stored(far)  # tasks that chain two Python steps need two workers each
     linked = connected_components(near.unionByName(far))
-    discard(rare, sized, placed, near, known, wanted)
+    discard(far, rare, sized, placed, near, known, wanted)
     return linked
 
 
