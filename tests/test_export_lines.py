@@ -123,3 +123,10 @@ def test_long_unclosed_and_oddly_quoted_fields(spark):
     rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = [r[0] for r in rows.orderBy("i").select(split_values(rows.line)).collect()]
     assert got == [next(csv.reader([line])) for line in lines]
+
+
+def test_lines_of_a_file_without_a_header_are_set_aside(spark):
+    rows = [r for r in _lines() if r[1] == "a.csv"] + [(900 + n, "c.csv", n, t) for n, t in ((2, "1,2,3"), (3, ""))]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    assert [(r.line_no, r.reason) for r in quarantine_lines(lines).where("file_name = 'c.csv'").collect()] == [(2, "no_header")]
+    assert load_sessions(lines).where("file_name = 'c.csv'").count() == 0

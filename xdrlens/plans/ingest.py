@@ -13,14 +13,14 @@ from xdrlens.plans.outputs import output_dir, stage
 from xdrlens.plans.sessions import clean_sessions_frame
 from xdrlens.schema import MEASURES, SESSION_COLUMNS
 from xdrlens.sources.csv_files import read_session_csv, write_session_csv
-from xdrlens.sources.export_lines import bind_columns, classified_lines, load_summary
+from xdrlens.sources.export_lines import REJECTED, bind_columns, classified_lines, load_summary
 from xdrlens.sources.open_exports import classified_records, file_headers, filled_measures, read_export_files, rejected_lines
 from xdrlens.sources.tables import OPEN_EXPORT_LINES, read_export_lines, read_table
 
 
 def _rejected(classified: DataFrame) -> DataFrame:
     """Lines that cannot be loaded, with the reason."""
-    return classified.where(F.col("status").isin("field_count", "bad_number")).select("file_name", "line_no", "line", F.col("status").alias("reason"))
+    return classified.where(F.col("status").isin(*REJECTED)).select("file_name", "line_no", "line", F.col("status").alias("reason"))
 
 
 def load_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,9 @@ from xdrlens.functions.csv_fields import (
 from xdrlens.schema import EXPORT_COLUMNS, HEADER_NAMES, MEASURES, SOURCE_HEADERS
 
 FIELD_COUNT = len(SOURCE_HEADERS)
+
+# Status of lines that cannot be loaded.
+REJECTED = ("no_header", "field_count", "bad_number")
 _FIELDS = "__fields"
 _POS = "__positions"
 
@@ -60,13 +63,14 @@ def _is_blank(line):
 def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every non-header line with its split fields, header positions and status.
 
-    ``status`` is ``blank``, ``loaded``, ``field_count`` or ``bad_number``.
-    Lines of a file without a header row get no header positions and are
-    dropped by the inner join; the streaming loader holds them back instead.
+    ``status`` is ``blank``, ``loaded``, ``no_header``, ``field_count`` or ``bad_number``.
+    With given ``headers``, lines of other files are left out: the streaming
+    loader holds them back until their header arrives.
     """
+    how = "left" if headers is None else "inner"
     headers = header_table(lines) if headers is None else headers
     body = lines.where(F.col("line_no") != 1)
-    joined = body.join(headers.select("file_name", _POS), "file_name")
+    joined = body.join(headers.select("file_name", _POS), "file_name", how)
     fields = split_values(F.col("line"))
     staged = joined.withColumn(_FIELDS, F.when(~_is_blank(F.col("line")), fields))
     measure_ok = F.lit(True)
@@ -75,6 +79,7 @@ def classified_lines(lines: DataFrame, headers: DataFrame | None = None) -> Data
         measure_ok = measure_ok & (is_missing_token(value) | is_number_token(value))
     status = (
         F.when(_is_blank(F.col("line")), F.lit("blank"))
+        .when(F.col(_POS).isNull(), F.lit("no_header"))
         .when(F.size(F.col(_FIELDS)) != FIELD_COUNT, F.lit("field_count"))
         .when(~F.coalesce(measure_ok, F.lit(False)), F.lit("bad_number"))
         .otherwise(F.lit("loaded"))
@@ -108,7 +113,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Non-header, non-blank lines that cannot be loaded, with the reason and original text."""
     return (
         classified_lines(lines)
-        .where(F.col("status").isin("field_count", "bad_number"))
+        .where(F.col("status").isin(*REJECTED))
         .select("file_name", "line_no", "line", F.col("status").alias("reason"))
     )
 
@@ -121,7 +126,7 @@ def load_summary(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded"),
-            F.count(F.when(F.col("status").isin("field_count", "bad_number"), 1)).alias("quarantined"),
+            F.count(F.when(F.col("status").isin(*REJECTED), 1)).alias("quarantined"),
             F.count(F.when(F.col("status") == "blank", 1)).alias("blank"),
         )
     )
