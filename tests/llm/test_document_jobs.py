@@ -227,3 +227,10 @@ def test_components_of_chains_hubs_and_random_links(spark, parts):
     draw.shuffle(links)
     found = components.connected_components(spark.createDataFrame(links, "a long, b long").repartition(parts)).collect()
     assert sorted(map(tuple, found)) == [(n, labels[n]) for n in np.unique(whole)]
+
+
+def test_models_and_packing_of_an_empty_table(docs):
+    none = docs.where("false").select("doc_id", "text", "lang")
+    languages = language.predict_languages(none.drop("lang"), language.fit_languages(none))
+    toxic = toxicity.score_toxicity(none, toxicity.fit_toxicity(none.selectExpr("doc_id", "text", "1 AS toxic")))
+    assert [t.count() for t in (languages, toxic, packing.pack_documents(none))] == [0, 0, 0]

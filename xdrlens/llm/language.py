@@ -88,9 +88,13 @@ class KernelModel:
 
 def fit_languages(labelled: DataFrame, per_language: int = 400) -> KernelModel | None:
     """Fit on rows (doc_id, text, lang), at most about ``per_language`` of each language."""
-    counts = labelled.groupBy("lang").count()
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return None
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = labelled.join(counts, "lang").where(place * F.col("count") < per_language).select("lang", "text")
+    # There are few languages, so their counts are written into the filter and texts stay where they are.
+    share = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, per_language / n)])[F.col("lang")]
+    sample = labelled.where(place < share).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
