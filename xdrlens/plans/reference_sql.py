@@ -673,6 +673,42 @@ HANDSET_SATISFACTION_SUMMARY_SQL = f"""SELECT x.handset_manufacturer, count(*) A
 FROM ({SESSION_SATISFACTION_SQL}) s JOIN xdr_sessions x USING (session_id)
 WHERE s.satisfaction IS NOT NULL GROUP BY x.handset_manufacturer"""
 
+RECOVERED_NUMBERS_SQL = """WITH sims AS (
+  SELECT imsi, count(DISTINCT msisdn) AS numbers, min(msisdn) AS number FROM xdr_sessions WHERE imsi IS NOT NULL GROUP BY imsi
+)
+SELECT session_id,
+  CASE WHEN s.msisdn IS NOT NULL THEN s.msisdn WHEN numbers = 1 THEN number END AS msisdn,
+  CASE WHEN s.msisdn IS NOT NULL THEN 'given' WHEN numbers = 1 THEN 'recovered' WHEN numbers > 1 THEN 'ambiguous' ELSE 'unknown' END AS status
+FROM xdr_sessions s LEFT JOIN sims USING (imsi)"""
+
+_LEAST_EXPERIENCE = f"""(SELECT least_cluster FROM ({LEAST_CENTRE_SQL}) WHERE model_name = 'experience' AND version = '001')"""
+
+POOR_SESSION_STREAKS_SQL = f"""WITH judged AS (
+  SELECT k.msisdn, k.session_id, k.delivered_at, x.experience_cluster = {_LEAST_EXPERIENCE} AS poor
+  FROM ({FIRST_DELIVERED_SESSIONS_SQL}) k JOIN ({EXPERIENCE_SAVED_SCORES_SQL}) x USING (session_id)
+  WHERE k.msisdn IS NOT NULL AND x.experience_cluster IS NOT NULL
+),
+named AS (
+  SELECT *, count(*) FILTER (NOT poor) OVER (PARTITION BY msisdn ORDER BY delivered_at, session_id ROWS UNBOUNDED PRECEDING) AS run FROM judged
+),
+runs AS (
+  SELECT msisdn, run, count(*) AS n, count(*) FILTER (poor) AS length,
+    min(delivered_at) FILTER (poor) AS f, max(delivered_at) FILTER (poor) AS t
+  FROM named GROUP BY msisdn, run
+)
+SELECT msisdn, sum(n)::BIGINT AS sessions, arg_max(length, run) AS current_run, max(length) AS longest_run,
+  first(f ORDER BY length DESC, run) AS longest_from, first(t ORDER BY length DESC, run) AS longest_to
+FROM runs GROUP BY msisdn"""
+
+LOCATION_EXPERIENCE_GAP_SQL = f"""WITH judged AS (
+  SELECT s.last_location, s.handset_type, (x.experience_cluster = {_LEAST_EXPERIENCE})::INT AS poor
+  FROM xdr_sessions s JOIN ({EXPERIENCE_SAVED_SCORES_SQL}) x USING (session_id) WHERE x.experience_cluster IS NOT NULL
+),
+expected AS (SELECT *, avg(poor) OVER (PARTITION BY handset_type) AS rate FROM judged)
+SELECT last_location, count(*) AS sessions, sum(poor)::BIGINT AS poor, sum(rate) AS expected_poor,
+  CASE WHEN sum(rate) > 0 THEN sum(poor) / sum(rate) END AS ratio
+FROM expected GROUP BY last_location"""
+
 _CODED_LIST = f"{_LIST}, row_ordinal"
 _CODED_ENG = [*_ENG_SCALED, "file_row_scaled"]
 

@@ -27,7 +27,7 @@ from xdrlens.sources.tables import read_model_centres, read_score_requests
 DEFAULT_VERSION = "001"
 
 
-def _centres(spark: SparkSession, folder: str, models: str | None) -> DataFrame:
+def saved_centres(spark: SparkSession, folder: str, models: str | None) -> DataFrame:
     """Centres saved in the folder ``models``, or the input table of centres without one."""
     return read_model_centres(spark, folder) if models is None else read_models(spark, models)
 
@@ -58,14 +58,14 @@ def score_with_model(df: DataFrame, centres_table: DataFrame, name: str, version
 def engagement_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     eng = engagement_of(clean_sessions_frame(spark, folder))
     return score_with_model(
-        eng, _centres(spark, folder, models), "engagement", version, ENGAGEMENT_FEATURES, "engagement_cluster", "engagement_score"
+        eng, saved_centres(spark, folder, models), "engagement", version, ENGAGEMENT_FEATURES, "engagement_cluster", "engagement_score"
     )
 
 
 def experience_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     exp = _experience_with_maker(spark, folder)
     return score_with_model(
-        exp, _centres(spark, folder, models), "experience", version, EXPERIENCE_FEATURES, "experience_cluster", "experience_score"
+        exp, saved_centres(spark, folder, models), "experience", version, EXPERIENCE_FEATURES, "experience_cluster", "experience_score"
     )
 
 
@@ -113,7 +113,7 @@ def predicted_requests(spark: SparkSession, folder: str, models: str | None = No
     """Score requests with the label of their requested satisfaction model version."""
     requests = read_score_requests(spark, folder)
     return label_by_version(
-        requests, _centres(spark, folder, models), "satisfaction", SATISFACTION_FEATURES, "model_version", "satisfaction"
+        requests, saved_centres(spark, folder, models), "satisfaction", SATISFACTION_FEATURES, "model_version", "satisfaction"
     )
 
 
@@ -165,7 +165,7 @@ def _labelled_sessions(spark: SparkSession, folder: str, version: str, job: str,
     the size check, the hot-key scan and the join then read that small table
     instead of aggregating all sessions three times.
     """
-    centres_table = _centres(spark, folder, models)
+    centres_table = saved_centres(spark, folder, models)
     eng = stage(
         engagement_scores(spark, folder, version, models).select(KEY, "engagement_score", "session_count"), folder, job, "engagement_scores"
     )

@@ -26,6 +26,7 @@ from xdrlens.operators.features import (
     subscriber_experience_averages as experience_averages_of,
 )
 from xdrlens.operators.ordering import global_position
+from xdrlens.operators.recovery import recover_numbers
 from xdrlens.operators.scaling import column_l2_norms, normalize_columns
 from xdrlens.plans.outputs import stage
 from xdrlens.schema import ENGAGEMENT_FEATURES, EXPERIENCE_FEATURES, KEY, MEASURES, SESSION_COLUMNS
@@ -52,6 +53,13 @@ def clean_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return stage(clean_sessions_frame(spark, folder), folder, "clean_sessions", "clean_sessions")
 
 
+def recover_subscriber_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Give sessions without a subscriber number the one their SIM has elsewhere; write the sessions with their ``status``."""
+    keep = lambda table, name: stage(table, folder, "recover_subscriber_numbers", name)
+    recovered = recover_numbers(read_sessions(spark, folder).select(*SESSION_COLUMNS), keep)
+    return keep(recovered, "sessions").select("session_id", KEY, "status")
+
+
 def engagement_features(spark: SparkSession, folder: str, job: str = "engagement_features") -> DataFrame:
     """Duration, traffic and session count per subscriber; write the engagement table to the job's folder."""
     return stage(engagement_frame(spark, folder), folder, job, "engagement")
