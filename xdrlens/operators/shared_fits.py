@@ -45,7 +45,7 @@ def equal_band_starts(ranked: DataFrame, place: str, rows: int, features: Sequen
     return {k: [[r[f] for f in features] for r in sorted(means, key=lambda r: r["band"]) if r["fit"] == k] for k in counts}
 
 
-def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     """Squared distance and number of the nearest centre, the lowest number on ties."""
     # One expression text: with dozens of centres, building columns one by one would take longer than a pass.
     squares = ", ".join(f"struct({squared_distance_sql(features, c)} AS square, {i} AS centre)" for i, c in enumerate(centres))
@@ -55,7 +55,7 @@ def _nearest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Col
 def advance(points: DataFrame, features: Sequence[str], fits: dict[int, Fit]) -> None:
     """One pass: assign every row in each open fit, then move the centres to the means of their rows."""
     open_ = {k: fit for k, fit in fits.items() if not fit.settled}
-    nearest = F.array(*[F.struct(F.lit(k).alias("fit"), _nearest(features, fit.centres).alias("n")) for k, fit in open_.items()])
+    nearest = F.array(*[F.struct(F.lit(k).alias("fit"), nearest_centre(features, fit.centres).alias("n")) for k, fit in open_.items()])
     assigned = points.select(*features, F.inline(nearest)).groupBy("fit", F.col("n.centre").alias("centre"))
     rows = assigned.agg(F.count(F.lit(1)).alias("size"), F.sum("n.square").alias("cost"), *[F.avg(f).alias(f) for f in features]).collect()
     for k, fit in open_.items():

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xdrlens.operators.clustering import Clustering
+from xdrlens.sources.model_sets import published_list, read_published
+from xdrlens.sources.tables import is_directory
 
 MODEL_SCHEMA = T.StructType(
     [
@@ -62,7 +64,9 @@ def save_models(models: DataFrame, root: str) -> None:
 
 
 def read_models(spark: SparkSession, root: str) -> DataFrame:
-    """All saved model rows under ``root``."""
+    """All saved model rows under ``root``; where sets were published, those of the current sets."""
+    if is_directory(spark, published_list(root)):
+        return read_published(spark, root)
     return spark.read.parquet(root).drop("name", "ver")
 
 
