@@ -17,7 +17,9 @@ from xdrlens.streaming.dedupe_ingest import land_sessions_once
 from xdrlens.streaming.delivery_volume import log_of_days, update_hourly_volume
 from xdrlens.streaming.engagement_totals import update_engagement_totals
 from xdrlens.streaming.line_ingest import QUARANTINE_SCHEMA, ingest_lines
+from xdrlens.streaming.keyed_table import current_rows, update_rows
 from xdrlens.streaming.scoring_streams import label_request_stream, score_experience_stream
+from xdrlens.streaming.subscriber_satisfaction import update_subscriber_satisfaction
 
 
 def _parts(df, column, n):
@@ -99,6 +101,41 @@ def test_satisfaction_scoring_stream(spark, sf01, scratch):
     assert_same_rows(out, expected.toPandas(), "request_id")
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_subscriber_satisfaction_in_any_order(spark, data_root, scale, scratch):
+    folder = f"{data_root}/{scale}"
+    raw = spark.read.parquet(f"{folder}/xdr_sessions.parquet")
+    models = spark.read.parquet(f"{folder}/model_centres.parquet")
+    parts = [p.drop("mixed") for p in _parts(raw.withColumn("mixed", F.xxhash64("session_id")), "mixed", 4)]
+    out = _two_runs(parts, scratch, lambda src: update_subscriber_satisfaction(spark, src, models, f"{scratch}/t", "001", 1, snapshot_every=3))
+    assert spark.read.parquet(f"{scratch}/t/subscribers/listed").count() == 1
+
+    placed = saved_models.experience_score_saved_model(spark, folder).where("experience_score IS NOT NULL").join(raw.select("session_id", "delivered_at"), "session_id")
+    latest = placed.toPandas().sort_values(["delivered_at", "session_id"]).groupby("msisdn").tail(1)
+    expected = saved_models.engagement_score_saved_model(spark, folder).toPandas().merge(latest, on="msisdn", how="left")
+    own = models.where("model_name = 'satisfaction' AND version = '001'").orderBy("cluster").toPandas()
+    centres = [dict(zip(names, centre, strict=True)) for names, centre in zip(own.feature_names, own.centre, strict=True)]
+    best = max(range(len(centres)), key=lambda i: sum(centres[i].values()))
+
+    def satisfied(row):
+        if row.isna()[["engagement_score", "experience_score"]].any():
+            return None
+        return min(range(len(centres)), key=lambda i: sum((row[f] - v) ** 2 for f, v in centres[i].items())) == best
+
+    expected["satisfied"] = expected.apply(satisfied, axis=1).astype(object)
+    expected["session_id"] = expected.session_id.astype("Int64")
+    assert_same_rows(out, expected[out.columns], "msisdn")
+
+
+def test_snapshots_hold_the_latest_rows(spark, scratch):
+    schema = "k string, x int, batch_id int"
+    assert current_rows(spark, f"{scratch}/t", "k", schema).count() == 0
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [], [("c", 3)], [("b", 4)]]
+    for i, rows in [*enumerate(batches[:2]), (1, batches[1]), *list(enumerate(batches))[2:]]:  # batch 1 is repeated after its snapshot
+        update_rows(spark.createDataFrame(rows, "k string, x int"), f"{scratch}/t", "k", i, snapshot_every=2)
+    assert {tuple(r) for r in current_rows(spark, f"{scratch}/t", "k", schema).collect()} == {("a", 2), ("b", 4), ("c", 3)}
+
+
 def test_line_ingest_holds_lines_until_header(spark, sf01, scratch):
     lines = spark.read.parquet(f"{sf01}/session_csv_lines.parquet")
     # Data lines first, headers last: every line must wait for its header.

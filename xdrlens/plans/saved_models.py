@@ -8,7 +8,7 @@ the models are reshaped into one row per version and joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xdrlens.functions.distance import distance_to, nearest_of
@@ -55,6 +55,14 @@ def score_with_model(df: DataFrame, centres_table: DataFrame, name: str, version
     ).drop(*tmp)
 
 
+def is_satisfied(centres: DataFrame, version: str, engagement: str, experience: str) -> Column:
+    """Whether the nearest satisfaction centre of a version is the one with the largest coordinate sum; NULL without both scores."""
+    ids, names, coords, _ = load_model(centres, "satisfaction", version)
+    coords = [reorder(c, names, SATISFACTION_FEATURES) for c in coords]
+    best = max(range(len(ids)), key=lambda i: (sum(coords[i]), -ids[i]))
+    return nearest_of([engagement, experience], coords, ids) == ids[best]
+
+
 def engagement_scores(spark: SparkSession, folder: str, version: str = DEFAULT_VERSION, models: str | None = None) -> DataFrame:
     eng = engagement_of(clean_sessions_frame(spark, folder))
     return score_with_model(

@@ -23,7 +23,7 @@ WAREHOUSE_CONF = "spark.xdrlens.warehouse"
 # Layout version of job folders.  Stream checkpoints and sink logs live in the
 # job folders; a new layout starts them afresh instead of resuming state that
 # an older release wrote in another format.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def build_session(master: str | None = None, app_name: str = "xdrlens", conf: dict | None = None) -> SparkSession:

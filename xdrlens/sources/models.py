@@ -42,11 +42,16 @@ def model_rows(
     norms: dict[str, float] | None = None,
 ) -> DataFrame:
     """The k rows of one fitted model, clusters as numbered in ``clustering``."""
+    return rows_of_models(spark, [(name, version, clustering, norms)])
+
+
+def rows_of_models(spark: SparkSession, models: Sequence[tuple[str, str, Clustering, dict[str, float] | None]]) -> DataFrame:
+    """The rows of several fitted models, each given by name, version, clustering and norms."""
     now = _dt.datetime.now().replace(microsecond=0)
-    norm_list = [float(norms[f]) for f in clustering.features] if norms is not None else None
     rows = [
-        (name, version, i, list(clustering.features), [float(v) for v in c], norm_list, now)
-        for i, c in enumerate(clustering.centres)
+        (name, version, i, list(fit.features), [float(v) for v in c], [float(norms[f]) for f in fit.features] if norms is not None else None, now)
+        for name, version, fit, norms in models
+        for i, c in enumerate(fit.centres)
     ]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 

@@ -4,9 +4,7 @@ The stream fills each record's measures (a stateless projection) and feeds a
 streaming aggregation keyed by subscriber; Spark keeps the running sums in
 its checkpointed state store, and no watermark is set, so late records are
 never dropped.  In update mode each micro-batch emits the new totals of the
-subscribers it touched; they are written to that batch's partition of the
-totals log.  The current totals are, per subscriber, the row of the latest
-batch.
+subscribers it touched, which replace their earlier rows in the totals table.
 """
 
 from __future__ import annotations
@@ -19,7 +17,8 @@ from xdrlens.operators.features import drop_null_keys, engagement_aggregates
 from xdrlens.plans.outputs import output_dir
 from xdrlens.schema import KEY, SESSION_COLUMNS
 from xdrlens.sources.tables import SESSIONS, table_path
-from xdrlens.streaming.runner import parquet_stream, read_batches, run_until_caught_up, write_batch
+from xdrlens.streaming.keyed_table import current_rows, update_rows
+from xdrlens.streaming.runner import parquet_stream, run_until_caught_up
 
 TOTALS_SCHEMA = "msisdn string, dur_ms double, total_traffic double, session_count bigint, last_delivered_at timestamp_ntz, batch_id int"
 
@@ -30,21 +29,13 @@ def running_totals(sessions: DataFrame) -> DataFrame:
     return drop_null_keys(clean).groupBy(KEY).agg(*engagement_aggregates(), F.max("delivered_at").alias("last_delivered_at"))
 
 
-def current_totals(log: DataFrame) -> DataFrame:
-    """Latest row per subscriber from the totals log."""
-    latest = log.groupBy(KEY).agg(
-        F.max_by(F.struct("dur_ms", "total_traffic", "session_count", "last_delivered_at"), "batch_id").alias("t")
-    )
-    return latest.select(KEY, "t.dur_ms", "t.total_traffic", "t.session_count", "t.last_delivered_at")
-
-
 def update_engagement_totals(spark: SparkSession, source: str, target: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process newly arrived session files into the totals log under ``target``; return current totals."""
-    log_path = f"{target}/totals_log"
+    """Process newly arrived session files into the totals table under ``target``; return current totals."""
+    table = f"{target}/totals"
     stream = running_totals(parquet_stream(spark, source, max_files_per_trigger))
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, log_path, i))
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda df, i: update_rows(df, table, KEY, i))
     run_until_caught_up(writer, f"{target}/checkpoint")
-    return current_totals(read_batches(spark, log_path, TOTALS_SCHEMA))
+    return current_rows(spark, table, KEY, TOTALS_SCHEMA)
 
 
 def streaming_engagement_totals(spark: SparkSession, folder: str) -> DataFrame:
