@@ -17,9 +17,11 @@ from xdrlens.sources.models import load_model, reorder
 from xdrlens.sources.tables import read_sessions
 
 
-def _judge(sessions: DataFrame, centres: DataFrame, version: str, keep: list[str]) -> DataFrame:
+def _judge(sessions: DataFrame, centres: DataFrame, version: str, keep: list[str], folder: str, job: str) -> DataFrame:
     """Sessions that a saved experience model can place, with ``poor``: whether the least centre is the nearest."""
     features = impute_row_median(sessions).select(*keep, *[v.alias(c) for c, v in experience_columns().items()])
+    # Stored, since the distances use each feature many times: with the fills inside, their code would be too large to compile.
+    features = stage(features, folder, job, "features")
     ids, names, coords, _ = load_model(centres, "experience", version)
     least = ids[least_of(ids, [reorder(c, names, EXPERIENCE_FEATURES) for c in coords], EXPERIENCE_FEATURES)]
     placed = score_with_model(features, centres, "experience", version, EXPERIENCE_FEATURES, "__cluster", "__score")
@@ -32,7 +34,7 @@ def poor_session_streaks(spark: SparkSession, folder: str, version: str = DEFAUL
     Re-sent copies of a session count once.
     """
     once = keep_first(read_sessions(spark, folder).select(*SESSION_COLUMNS), "session_id", "delivered_at")
-    judged = _judge(once.where(F.col(KEY).isNotNull()), saved_centres(spark, folder, models), version, [KEY, "delivered_at", "session_id"])
+    judged = _judge(once.where(F.col(KEY).isNotNull()), saved_centres(spark, folder, models), version, [KEY, "delivered_at", "session_id"], folder, "poor_session_streaks")
     runs = longest_runs(judged, KEY, ["delivered_at", "session_id"], "poor", lambda table, name: stage(table, folder, "poor_session_streaks", name))
     return runs.withColumnRenamed("rows", "sessions")
 
@@ -43,7 +45,7 @@ def location_experience_gap(spark: SparkSession, folder: str, version: str = DEF
     A handset's rate is its share of poor sessions over all cells.  Sessions are counted by cell and
     handset once; everything else works on these counts.
     """
-    judged = _judge(read_sessions(spark, folder).select(*SESSION_COLUMNS), saved_centres(spark, folder, models), version, ["last_location", "handset_type"])
+    judged = _judge(read_sessions(spark, folder).select(*SESSION_COLUMNS), saved_centres(spark, folder, models), version, ["last_location", "handset_type"], folder, "location_experience_gap")
     counts = judged.groupBy("last_location", "handset_type").agg(F.count(F.lit(1)).alias("sessions"), F.count_if("poor").alias("poor"))
     counts = stage(counts, folder, "location_experience_gap", "counts")
     rates = counts.groupBy(F.col("handset_type").alias("handset")).agg((F.sum("poor") / F.sum("sessions")).alias("rate"))
