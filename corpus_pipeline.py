@@ -45,7 +45,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents and their places in sequences of at most 2048 tokens."""
+    """Pieces of documents with their token ids and places in sequences of at most 2048 tokens."""
     return pack_documents(docs)
 
 

@@ -106,6 +106,7 @@ def test_packing_round_trip(docs, texts):
     pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
+        assert (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) == (r.length, r.ids_crc32)
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")

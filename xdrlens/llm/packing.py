@@ -94,12 +94,12 @@ class WordTokens:
         return out
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id: int = 0, keep_ids: bool = True) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """Ids of each document and ``end_id``, cut into pieces of ``max_tokens``.
 
     ``tokenizer`` is the path of a tokenizer definition that drops blanks and
     lowers case.  Returns doc_id, piece, start, length, ids_crc32 (of the
-    little-endian 32-bit ids) and, unless ``keep_ids`` is false, ids.
+    little-endian 32-bit ids) and ids.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     end, size = np.uint32(end_id).tobytes(), 4 * max_tokens
@@ -116,16 +116,12 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, max_tokens: int = 2048, end
                         rows.append(row)
                         for field, value in zip(fields, (piece, start // 4, len(held) // 4, zlib.crc32(held)), strict=True):
                             field.append(value)
-                        if keep_ids:
-                            ids.append(np.frombuffer(held, np.int32))
-                columns = [part.column(0).take(pa.array(rows, pa.int64())), pa.array(fields[0], pa.int32()), *[pa.array(f, pa.int64()) for f in fields[1:]]]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                if keep_ids:
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names + ["ids"] * keep_ids)
+                        ids.append(np.frombuffer(held, np.int32))
+                columns = [part.column(0).take(pa.array(rows, pa.int64())), pa.array(fields[0], pa.int32()), *[pa.array(f, pa.int64()) for f in fields[1:]], pa.array(ids, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids
+    schema = f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
@@ -208,10 +204,13 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
 
     ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
-    return pack_documents(read_documents(spark, folder), tokenizer)
+    return pack_documents(read_documents(spark, folder), tokenizer).drop("ids")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Tokenize and pack ``docs``: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+    """Tokenize and pack ``docs``: doc_id, piece, start, length, ids_crc32, ids, sequence_id, offset.
+
+    A sequence is the ``ids`` of its pieces, by ``offset``.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(tokenize_pieces(docs, tokenizer, capacity, keep_ids=False), capacity)
+    return pack_pieces(tokenize_pieces(docs, tokenizer, capacity), capacity)
