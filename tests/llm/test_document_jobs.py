@@ -66,6 +66,13 @@ def test_shingle_join_finds_every_link(docs, texts, part_tokens):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in rows) == [(i, len(s), labels[i]) for i, s in enumerate(sets)]
 
 
+def test_sketch_of_shingles_grows_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "LEAST_LOG_CELLS", 10)
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.hex(F.xxhash64("id", i)))).alias("text"))
+    listed = shingle_join.candidate_sets(docs, 4, 85, shingle_join.fitting_log_cells(docs))
+    assert listed.where("tokens is not null").count() == 0  # no shingle stands in two documents
+
+
 def test_vector_join_finds_every_link(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(8, 12))

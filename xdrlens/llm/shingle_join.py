@@ -40,8 +40,8 @@ from xdrlens.llm.tables import discard, read_documents, stored
 from xdrlens.llm.words import row_slices, run_hashes, word_hashes
 
 PART_TOKENS = 1 << 17
-SKETCH_LOG_CELLS = 27
-ORDER_LOG_CELLS = 24
+LEAST_LOG_CELLS = 27
+BYTES_PER_CELL = 8
 
 
 def all_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,6 +65,15 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def fitting_log_cells(docs: DataFrame) -> int:
+    """Size of a sketch, as a power of two, that the shingles of ``docs`` leave about half empty.
+
+    In a full sketch every shingle seems to occur elsewhere, and no set could be dropped.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_LOG_CELLS, (size // BYTES_PER_CELL).bit_length())
+
+
 def _read_set(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, np.uint64)
 
@@ -115,10 +124,10 @@ def still_possible(sets: DataFrame, percent: int, log_cells: int) -> DataFrame:
     return likely
 
 
-def rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
+def rare_tokens(sets: DataFrame, percent: int, log_cells: int) -> DataFrame:
     """Rows (id, token): each set's rarest shingles, as many as make sure that linked sets have one in common."""
 
-    order = sets.sparkSession.sparkContext.broadcast(sketch_keys(sets.select("tokens"), _set_tokens, ORDER_LOG_CELLS, bits=False))
+    order = sets.sparkSession.sparkContext.broadcast(sketch_keys(sets.select("tokens"), _set_tokens, log_cells, bits=False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,9 +196,9 @@ def _parts(total: str, most: int) -> Column:
     return F.ceil(F.col(total) / F.lit(float(most))).cast("int")
 
 
-def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int, part_tokens: int, log_cells: int) -> DataFrame:
     """Components of distinct sets (id, n, tokens): rows (node, component) for sets with a link."""
-    rare = rare_tokens(sets, percent)
+    rare = rare_tokens(sets, percent, log_cells)
     smallest = rare.groupBy("token").agg(F.min("id").alias("group"))
     grouped = rare.join(smallest, "token").groupBy("id").agg(F.min("group").alias("group"))
     sized = stored(grouped.join(sets.select("id", "n"), "id"))
@@ -225,16 +234,18 @@ def link_sets(sets: DataFrame, percent: int, part_tokens: int = PART_TOKENS) ->
     return linked
 
 
-def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, log_cells: int = SKETCH_LOG_CELLS, part_tokens: int = PART_TOKENS) -> DataFrame:
+def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, log_cells: int | None = None, part_tokens: int = PART_TOKENS) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id) for documents (doc_id, text).
 
     Documents link when ``percent`` of the union of their shingles of ``size`` words is shared.
+    The sketches have 2**``log_cells`` cells, by default as many as the texts need.
     """
+    log_cells = log_cells or fitting_log_cells(docs)
     listed = candidate_sets(docs, size, percent, log_cells)
     likely = still_possible(listed.where("digest is not null").select("doc_id", "digest", "tokens"), percent, log_cells)
     sets = likely.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "doc_id").alias("tokens"))
     sets = stored(sets.withColumn("n", F.length("tokens") / 8))
-    joined = link_sets(sets.select("id", "n", "tokens"), percent, part_tokens)
+    joined = link_sets(sets.select("id", "n", "tokens"), percent, part_tokens, max(log_cells - 3, 16))
     moved = stored(sets.join(joined, F.col("id") == F.col("node"), "left").where("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component")))
     discard(likely, sets)
     return listed.join(moved, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
