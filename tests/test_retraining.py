@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from xdrlens.operators import shared_fits
 from xdrlens.operators.outliers import positive_values, quartiles
 from xdrlens.operators.running_totals import running_totals
 from xdrlens.operators.shared_fits import fit_from_equal_bands, silhouettes
@@ -62,6 +63,18 @@ def test_equal_rows_and_more_centres_than_rows(spark):
     assert silhouettes(points, ["x"], fits) == {2: 0.0, 6: 0.0}
 
 
+def test_border_rows_save_passes_and_give_the_same_fit(spark, monkeypatch):
+    points = np.sort(np.random.default_rng(4).exponential(size=3000))
+    rows = spark.createDataFrame([(float(x), i) for i, x in enumerate(points)], "x double, id long")
+    monkeypatch.setattr(shared_fits, "BORDER_ROWS", 600)
+    passes, advance = [], shared_fits.advance
+    monkeypatch.setattr(shared_fits, "advance", lambda *a: (passes.append(1), advance(*a)))
+    fit = fit_from_equal_bands(rows, ["x"], [5], [1.0], "id")[0][5]
+    centres, nearest, squares = _fit(points[:, None], np.arange(3000), 5)
+    assert np.allclose(fit.centres, centres) and fit.sizes == np.bincount(nearest).tolist() and np.isclose(sum(fit.costs), squares.sum())
+    assert fit.rounds > len(passes) + 5
+
+
 def test_new_sessions_are_labelled_by_models_of_the_past(spark, sf01):
     cutoff = dt.datetime(2026, 3, 20)
     got = retraining.retrain_and_label_new_sessions(spark, sf01, cutoff).toPandas().set_index("session_id")
