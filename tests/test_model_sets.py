@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from xdrlens.operators import multi_start
 from xdrlens.operators.multi_start import cheapest, fit_from_starts
 from xdrlens.operators.shared_fits import Fit
 from xdrlens.plans import retraining, saved_models, scoring, sessions
@@ -84,3 +85,13 @@ def test_far_rows_are_found_in_more_rows_than_one_pass_can_tell_apart(spark):
     fits = fit_from_starts(spark.createDataFrame([(float(x), i) for i, x in enumerate(rows)], "x double, id long"), ["x"], 3, "id", 4)
     want = [_fit(rows[:, None], 3, s, 4) for s in range(4)]
     assert np.allclose([sum(f.costs) for f in fits], [c for c, _ in want]) and [min(f.sizes) for f in fits] == [n for _, n in want]
+
+
+def test_few_rows_are_fitted_in_two_passes(spark, monkeypatch):
+    rows = np.sort(np.random.default_rng(6).exponential(size=400))
+    passes, advance = [], multi_start.advance
+    monkeypatch.setattr(multi_start, "advance", lambda *a: (passes.append(1), advance(*a)))
+    fits = fit_from_starts(spark.createDataFrame([(float(x), i) for i, x in enumerate(rows)], "x double, id long"), ["x"], 3, "id", 4)
+    want = [_fit(rows[:, None], 3, s, 4) for s in range(4)]
+    assert np.allclose([sum(f.costs) for f in fits], [c for c, _ in want]) and [min(f.sizes) for f in fits] == [n for _, n in want]
+    assert len(passes) == 2 < max(f.rounds for f in fits)
