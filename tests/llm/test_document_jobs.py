@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -169,6 +170,15 @@ def test_pages_of_boilerplate_alone_are_emptied_and_null_sites_do_not_count(spar
     assert got == {i: (t, 0) if i >= 60 else ("", 1) if i == 50 else (t.split("\n")[0], 1) for i, t, _ in rows}
 
 
+def test_time_of_long_copied_lines_follows_their_length(spark):
+    text = " ".join(f"w{i % 9973}" for i in range(20_000))
+    rows = [(i, text if i else text + " more", f"s{i}") for i in range(12)]
+    started = time.monotonic()
+    got = line_dedup.remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {i: (t, 0) for i, t, _ in rows}
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_of_one_owner_are_told_from_copied_examples(spark):
     # All credentials are made up for this test.
     key, shared = "AKIA" + "Q7" * 8, "password = 'example123'"

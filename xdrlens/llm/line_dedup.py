@@ -46,20 +46,41 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, lg_k: int = S
 
 def _word_pairs(line: Column) -> Column:
     """Hashes of a line's neighbouring words; of the word itself if there is only one."""
-    words = F.regexp_extract_all(line, F.lit(WORD_PATTERN), F.lit(0))
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 2)))
 
+    def hashes(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda word, following: F.xxhash64(word, following))
+        return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(1)))
 
-def copied_documents(docs: DataFrame, widespread: DataFrame, own_share: float = COPY_OWN_SHARE) -> DataFrame:
-    """Keys of rows (__key, text) with at most ``own_share`` of their word pairs outside the ``widespread`` lines' pairs."""
-    parts = docs.select("__key", F.explode(F.arrays_zip(F.split("text", "\n").alias("words"), _line_hashes(F.col("text")).alias("line"))).alias("p")).select("__key", "p.*")
-    marked = parts.where("line is not null").join(widespread.withColumn("shared", F.lit(True)), "line", "left")
-    pairs = marked.select("__key", F.coalesce("shared", F.lit(False)).alias("shared"), F.explode(_word_pairs(F.col("words"))).alias("pair"))
-    pairs = stored(pairs.groupBy("__key", "pair").agg(F.max("shared").alias("shared")))
-    known = pairs.where("shared").select("pair").distinct()
-    own = pairs.where("not shared").join(known, "pair", "left_anti").groupBy("__key").agg(F.count(F.lit(1)).alias("own"))
-    total = pairs.groupBy("__key").agg(F.count(F.lit(1)).alias("total"))
-    return total.join(own, "__key", "left").where(F.coalesce("own", F.lit(0)) <= own_share * F.col("total")).select("__key")
+    # The line is split once, not once a pair: some texts are a single line of many thousand words.
+    return F.transform(F.array(F.regexp_extract_all(line, F.lit(WORD_PATTERN), F.lit(0))), hashes)[0]
+
+
+def shared_places(hits: DataFrame) -> DataFrame:
+    """Documents that are for the greater part widespread lines, from rows (__key, chars, place, line, length) of such lines.
+
+    ``shared`` has the places of all these lines, ``first`` the places of those that no other document stands for.
+    """
+    mostly = hits.groupBy("__key").agg(F.max("chars").alias("chars"), F.sum("length").alias("shared")).where("2 * shared > chars").select("__key")
+    own = hits.join(mostly.hint("merge"), "__key", "left_semi").select("__key", "place", "line")
+    # A widespread line stands in many documents; its words are taken from one of them.
+    first = own.groupBy("line").agg(F.min(F.struct("__key", "place")).alias("at")).select("at.*", F.col("at.place").alias("first"))
+    every = own.select("__key", "place", F.lit(None).cast("int").alias("first")).unionByName(first)
+    return every.groupBy("__key").agg(F.collect_set("place").alias("shared"), F.collect_set("first").alias("first"))
+
+
+def copied_documents(docs: DataFrame, own_share: float = COPY_OWN_SHARE) -> DataFrame:
+    """Keys of rows (__key, text, shared, first) with at most ``own_share`` of their word pairs outside the shared lines' pairs.
+
+    ``shared`` and ``first`` are those of ``shared_places``.
+    """
+    lines = docs.select("__key", "shared", "first", F.transform(F.split("text", "\n"), _word_pairs).alias("pairs"))
+    at = lambda places: F.flatten(F.transform(places, lambda place: F.col("pairs")[place]))
+    others = F.array_except(F.sequence(F.lit(0), F.size("pairs") - 1), "shared")
+    counted = lines.select("__key", F.size(F.array_distinct(F.flatten("pairs"))).alias("total"), F.array_distinct(at(others)).alias("others"), at(F.col("first")).alias("known"))
+    counted = stored(counted)
+    known = counted.select(F.explode("known").alias("pair")).distinct()
+    own = counted.select("__key", F.explode("others").alias("pair")).join(known, "pair", "left_anti").groupBy("__key").agg(F.count(F.lit(1)).alias("own"))
+    return counted.select("__key", "total").join(own, "__key", "left").where(F.coalesce("own", F.lit(0)) <= own_share * F.col("total")).select("__key")
 
 
 def lines_to_cut(hits: DataFrame, copies: DataFrame, min_sites: int) -> DataFrame:
@@ -85,13 +106,13 @@ def remove_widespread_lines(docs: DataFrame, site: str = "source", min_sites: in
     found = F.arrays_zip(_line_hashes(F.col("text")).alias("line"), F.transform(F.split("text", "\n"), F.length).alias("length"))
     # Hashed and measured before lines are made rows of their own, so each text is read once.
     measured = docs.where(F.col("text").isNotNull()).select(own, F.col(site).alias("site"), F.length("text").alias("chars"), found.alias("lines"))
-    lines = stored(measured.select("__key", "site", "chars", F.inline("lines")).where("line is not null"))
+    placed = measured.select("__key", "site", "chars", F.posexplode("lines").alias("place", "of"))
+    lines = stored(placed.select("__key", "site", "chars", "place", "of.*").where("line is not null"))
     found = stored(widespread_lines(lines.select("line", "site"), min_sites))
     hits = stored(lines.join(found, "line"))
-    mostly = hits.groupBy("__key").agg(F.max("chars").alias("chars"), F.sum("length").alias("shared")).where("2 * shared > chars").select("__key")
     # Texts are merged with keys at every size: how many documents hold such lines grows with the corpus.
-    texts = stored(keyed.select("__key", "text").join(mostly.hint("merge"), "__key", "left_semi").dropDuplicates(["__key"]))
-    lost = stored(lines_to_cut(hits.select("__key", "site", "line").distinct(), copied_documents(texts, found), min_sites))
+    texts = stored(keyed.select("__key", "text").join(shared_places(hits).hint("merge"), "__key").dropDuplicates(["__key"]))
+    lost = stored(lines_to_cut(hits.select("__key", "site", "line").distinct(), copied_documents(texts), min_sites))
     discard(lines, hits, found, texts)
 
     parts = F.arrays_zip(F.split("text", "\n").alias("line"), _line_hashes(F.col("text")).alias("hash"))
