@@ -48,6 +48,18 @@ def test_the_cheapest_fits_are_published_together(spark, data_root, scale):
         assert own.start[own.kept].tolist() == [next(s for s, c in enumerate(own.cost) if c <= own.cost.min() * (1 + 1e-9))]
 
 
+def test_distances_are_summed_by_ranges_of_places(spark):
+    points = np.random.default_rng(4).random((500, 2))
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "__place long, x double, y double").repartitionByRange(3, "__place")
+    low, size, step, centres = [0, 130], 250, 7, [[[0.1, 0.2]], [[0.5, 0.5], [0.9, 0.1]]]
+    got = {(r.start, r.part): r.square for r in multi_start._range_sums(rows, ["x", "y"], low, size, step, centres).collect()}
+    want = {}
+    for s, first in enumerate(low):
+        squares = ((points[:, None] - np.array(centres[s])[None]) ** 2).sum(2).min(1)[first : first + size]
+        want |= {(s, at // step): squares[at : at + step].sum() for at in range(0, size, step)}
+    assert got.keys() == want.keys() and np.allclose([got[k] for k in want], list(want.values()))
+
+
 def test_readers_see_whole_sets_only(spark, sf001, tmp_path, monkeypatch):
     root = str(tmp_path / "models")
     monkeypatch.setattr(retraining, "models_root", lambda *_: root)

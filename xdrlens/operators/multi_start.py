@@ -11,20 +11,53 @@ the range in which the share is reached is cut again, until it is a single row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from xdrlens.operators.clustering import usable_points
 from xdrlens.operators.ordering import global_position
-from xdrlens.operators.shared_fits import Fit, advance, nearest_centre
+from xdrlens.operators.shared_fits import Fit, advance, nearest_centres
 
 RANGES = 1000
 SAME_COST = 1e-9
 
 
+def _range_sums(ranked: DataFrame, features: Sequence[str], low: Sequence[int], size: int, step: int, centres: Sequence[Sequence[Sequence[float]]]) -> DataFrame:
+    """Per start, squared distances to its nearest centre, summed over parts of ``step`` places from ``low`` on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = -(-size // step)
+        rows, squares = np.zeros((2, len(low), parts))
+        for batch in batches:
+            place, *columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            for s, (first, own) in enumerate(zip(low, centres, strict=True)):
+                inside = (place >= first) & (place < first + size)
+                if inside.any():
+                    part = (place[inside] - first) // step
+                    _, least, _ = nearest_centres([c[inside] for c in columns], np.array(own, float))
+                    at = part.min()  # a batch spans few parts
+                    held = np.bincount(part - at)
+                    rows[s, at : at + len(held)] += held
+                    squares[s, at : at + len(held)] += np.bincount(part - at, least)
+        start, part = np.nonzero(rows)
+        yield pa.RecordBatch.from_arrays([pa.array(start, pa.int32()), pa.array(part, pa.int32()), pa.array(squares[start, part])], ["start", "part", "square"])
+
+    wanted = ranked.where(F.col("__place").between(min(low), max(low) + size - 1))
+    found = wanted.select("__place", *[F.col(f).cast("double") for f in features]).mapInArrow(run, "start int, part int, square double")
+    return found.groupBy("start", "part").agg(F.sum("square").alias("square"))
+
+
+def _rows_at(ranked: DataFrame, features: Sequence[str], places: Sequence[int]) -> list[list[float]]:
+    """The rows at some places."""
+    at = {r["__place"]: [float(r[f]) for f in features] for r in ranked.where(F.col("__place").isin(list(places))).select("__place", *features).collect()}
+    return [at[place] for place in places]
+
+
 def _reaching_rows(ranked: DataFrame, features: Sequence[str], rows: int, centres: Sequence[Sequence[Sequence[float]]]) -> list[list[float]]:
     """Per start, the first row where the running sum of squared distances reaches its share of the total.
 
@@ -33,14 +66,7 @@ def _reaching_rows(ranked: DataFrame, features: Sequence[str], rows: int, centre
     low, size, before, goal = [0] * len(centres), rows, [0.0] * len(centres), [None] * len(centres)
     while True:
         step = -(-size // RANGES)
-        parts = F.array(*[
-            F.when(F.col("__place").between(first, first + size - 1), F.struct(F.lit(s).alias("start"), F.expr(f"(__place - {first}) div {step}").alias("part"), nearest_centre(features, own)["square"].alias("square")))
-            for s, (first, own) in enumerate(zip(low, centres, strict=True))
-        ])
-        wanted = F.col("__place").between(min(low), max(low) + size - 1)
-        sums = ranked.where(wanted).select("__place", *features, F.inline(F.array_compact(parts))).groupBy("start", "part")
-        found = sums.agg(F.sum("square").alias("square"), *[F.first(f).alias(f) for f in features]).orderBy("start", "part").collect()
-        rows_reached = []
+        found = _range_sums(ranked, features, low, size, step, centres).orderBy("start", "part").collect()
         for s in range(len(centres)):
             own = [r for r in found if r["start"] == s]
             if goal[s] is None:
@@ -56,9 +82,8 @@ def _reaching_rows(ranked: DataFrame, features: Sequence[str], rows: int, centre
             else:
                 total = before[s] + sum(r["square"] for r in own if r["part"] < reached["part"])
             low[s], before[s] = low[s] + reached["part"] * step, total
-            rows_reached.append([float(reached[f]) for f in features])
         if step == 1:
-            return rows_reached
+            return _rows_at(ranked, features, low)
         size = step
 
 
@@ -73,8 +98,7 @@ def fit_from_starts(df: DataFrame, features: Sequence[str], k: int, order: str,
         if not spread < float("inf"):
             raise ValueError("k-means needs finite features, found an infinite or NaN value")
         firsts = [(2 * s + 1) * rows // (2 * starts) for s in range(starts)]
-        at = {r["__place"]: [float(r[f]) for f in features] for r in ranked.where(F.col("__place").isin(firsts)).collect()}
-        centres = [[at[place]] for place in firsts]
+        centres = [[row] for row in _rows_at(ranked, features, firsts)]
         for _ in range(k - 1):
             for own, row in zip(centres, _reaching_rows(ranked, features, rows, centres), strict=True):
                 own.append(row)

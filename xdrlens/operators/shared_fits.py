@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xdrlens.functions.distance import squared_distance
-from xdrlens.operators.clustering import Clustering, signed_sum, squared_distance_sql, usable_points
+from xdrlens.operators.clustering import Clustering, signed_sum, usable_points
 from xdrlens.operators.ordering import global_position
 
 TOLERANCE = 1e-12
@@ -58,33 +58,30 @@ def equal_band_starts(ranked: DataFrame, place: str, rows: int, features: Sequen
     return {k: [[r[f] for f in features] for r in sorted(means, key=lambda r: r["band"]) if r["fit"] == k] for k in counts}
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """Squared distance and number of the nearest centre, the lowest number on ties."""
-    # One expression text: with dozens of centres, building columns one by one would take longer than a pass.
-    squares = ", ".join(f"struct({squared_distance_sql(features, c)} AS square, {i} AS centre)" for i, c in enumerate(centres))
-    return F.expr(f"array_min(array({squares}))")
-
-
 def _width(centres: np.ndarray) -> float:
     """The largest distance between two centres."""
     return float(np.sqrt(((centres[:, None] - centres[None]) ** 2).sum(2)).max())
 
 
-def _nearest(columns: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per row, the squared distances to all centres, the nearest centre (lowest number on ties) and the distance to it, squared."""
-    squares = np.stack([sum((x - v) * (x - v) for x, v in zip(columns, c, strict=True)) for c in centres])
-    near = squares.argmin(0)
-    return squares, near, squares[near, np.arange(len(near))]
+def nearest_centres(columns: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row, the nearest centre (lowest number on ties) and the squared distances to it and to the second."""
+    near, least, second = np.zeros(len(columns[0]), np.int64), np.inf, np.full(len(columns[0]), np.inf)
+    for i, centre in enumerate(centres):
+        square = sum((x - v) * (x - v) for x, v in zip(columns, centre, strict=True))
+        if i:
+            near = np.where(square < least, i, near)
+            second = np.minimum(second, np.maximum(least, square))
+        least = np.minimum(least, square)
+    return near, least, second
 
 
-def _margin_class(squares: np.ndarray, near: np.ndarray, least: np.ndarray, width: float) -> np.ndarray:
-    """Class of each row's margin: below ``_reach`` of it."""
-    if len(squares) == 1 or not width:
-        return np.full(len(near), MARGINS - 1 if len(squares) == 1 else 0)
-    others = squares.copy()
-    others[near, np.arange(len(near))] = np.inf
-    share = (np.sqrt(others.min(0)) - np.sqrt(least)) / width
-    return np.clip(np.frexp(np.maximum(share * share, 1e-30))[1] + MARGINS - 2, 0, MARGINS - 1)
+def _margin_class(least: np.ndarray, second: np.ndarray, width: float) -> np.ndarray:
+    """Class of each row's margin, from its two smallest squared distances: below ``_reach`` of it."""
+    if not width:  # one centre, or several at one place
+        return np.where(np.isinf(second), MARGINS - 1, 0)
+    share = (np.sqrt(second) - np.sqrt(least)) / width
+    exponent = (np.maximum(share * share, 1e-30).view(np.int64) >> 52) - 1022  # as frexp gives it, in a fraction of the time
+    return np.clip(exponent + (MARGINS - 2), 0, MARGINS - 1)
 
 
 def _reach(margin_class: int, width: float) -> float:
@@ -101,8 +98,8 @@ def _survey(points: DataFrame, features: Sequence[str], fits: dict[int, Fit]) ->
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             for k, own in centres.items():
-                squares, near, least = _nearest(columns, own)
-                place = near * MARGINS + _margin_class(squares, near, least, _width(own))
+                near, least, second = nearest_centres(columns, own)
+                place = near * MARGINS + _margin_class(least, second, _width(own))
                 for held, weights in zip(sums[k], (None, least, *columns), strict=True):
                     held += np.bincount(place, weights, len(held))
         for k, held in sums.items():
@@ -137,7 +134,7 @@ def _settle_borders(points: DataFrame, features: Sequence[str], open_: dict[int,
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             for k, (centres, _, most) in open_.items():
-                rows = np.flatnonzero(_margin_class(*_nearest(columns, centres), _width(centres)) <= most)
+                rows = np.flatnonzero(_margin_class(*nearest_centres(columns, centres)[1:], _width(centres)) <= most)
                 if len(rows):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), k), pa.int32()), *[pa.array(c[rows]) for c in columns]], ["fit", *names])
 
@@ -146,7 +143,7 @@ def _settle_borders(points: DataFrame, features: Sequence[str], open_: dict[int,
         columns, fixed = [frame[n].to_numpy() for n in names], sums[:, most + 1 :].sum(1)
         centres, before, count, stable = _means(sums.sum(1), first), None, 0, False
         while _moved(first, centres) < 0.499 * _reach(most, _width(first)):
-            _, near, least = _nearest(columns, centres)
+            near, least, _ = nearest_centres(columns, centres)
             stable = before is not None and bool((near == before).all())
             if stable:
                 break
